@@ -47,15 +47,23 @@ STANDARD_RECORD_SQL = (
 )
 CATALOG_CTE = f"""series AS (
   SELECT DISTINCT {DIM_LIST} FROM offer_serves WHERE served_date >= DATE '2015-01-01')"""
-EXACT_GRID_BODY = f"""win AS (
-  SELECT date_trunc('hour', served_ts) AS bucket, * FROM offer_serves
-  WHERE served_ts >= TIMESTAMP '2024-02-05 11:00:00' AND served_ts < TIMESTAMP '2024-02-10 11:00:00'),
+
+
+def exact_grid_sql(source: str = "offer_serves", start: str = "TIMESTAMP '2024-02-05 11:00:00'",
+                   end: str = "TIMESTAMP '2024-02-10 11:00:00'") -> str:
+    """CTEs ``win``, ``counts`` and ``grid`` of the hour-aligned NULL-safe grid (needs ``series``)."""
+    return f"""win AS (
+  SELECT date_trunc('hour', served_ts) AS bucket, * FROM {source}
+  WHERE served_ts >= {start} AND served_ts < {end}),
 counts AS (SELECT bucket, {DIM_LIST}, count(serve_id) AS n FROM win GROUP BY ALL),
 grid AS (
   SELECT sp.bucket, s.institution_id, s.channel_id, s.location_id, s.display_id, s.method_id,
          CAST(coalesce(c.n, 0) AS BIGINT) AS value
   FROM (SELECT DISTINCT bucket FROM win) sp CROSS JOIN series s
   LEFT JOIN counts c ON c.bucket = sp.bucket AND {NULL_SAFE_DIMS})"""
+
+
+EXACT_GRID_BODY = exact_grid_sql()
 EXACT_GRID_CTE = f"{CATALOG_CTE},\n{EXACT_GRID_BODY}"
 REFERENCE_GRID_BODY = f"""rwin AS (
   SELECT date_trunc('hour', served_ts) AS bucket, * FROM offer_serves

@@ -43,3 +43,53 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/seriesfeed/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED_TO: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers that do not have it installed.
+
+    Code that runs Python on the executors (the batch sender, the transports) is pickled by
+    reference, so the workers import ``seriesfeed``. The package is zipped once per session into
+    the shared folder and added with ``addPyFile``; a cluster that installs the package anyway
+    loses nothing.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED_TO:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = f"{new_work_dir(spark, 'pylib')}/seriesfeed.zip"
+    filesystem, path = arrow_filesystem(target)
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED_TO.add(app)
+
+
+def arrow_filesystem(path: str):
+    """A pyarrow filesystem and plain path for a Hadoop-style path (``file:``, ``hdfs://``, ``s3://``...)."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        rest = path[len("file:"):]
+        while rest.startswith("//"):
+            rest = rest[1:]
+        return fs.LocalFileSystem(), rest
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path
