@@ -142,11 +142,8 @@ def duplicate_serves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- dedup_hourly_counts ----------------------------------------------------------------------
 DEDUP_HOURLY_COUNTS_SQL = f"""
-WITH latest AS (SELECT serve_id, arg_max(served_ts, updated_ts) AS served_ts,
-                       arg_max(institution_id, updated_ts) AS institution_id,
-                       arg_max(channel_id, updated_ts) AS channel_id, arg_max(location_id, updated_ts) AS location_id,
-                       arg_max(display_id, updated_ts) AS display_id, arg_max(method_id, updated_ts) AS method_id
-                FROM offer_serves WHERE serve_id IS NOT NULL GROUP BY serve_id)
+WITH latest AS (SELECT * FROM offer_serves WHERE serve_id IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY serve_id ORDER BY updated_ts DESC) = 1)
 SELECT date_trunc('hour', served_ts) AS bucket, {DIM_LIST}, count(*) AS n FROM latest
 WHERE served_ts >= TIMESTAMP '2024-02-05 11:00:00' AND served_ts < TIMESTAMP '2024-02-10 11:00:00'
 GROUP BY ALL"""
@@ -163,13 +160,10 @@ def dedup_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- merge_serve_changes ----------------------------------------------------------------------
 MERGE_COLUMNS = ["serve_id", "served_ts", "served_date", "updated_ts", *DIMS, "offer_id"]
 MERGE_SERVE_CHANGES_SQL = """
-SELECT serve_id, arg_max(served_ts, updated_ts) AS served_ts, arg_max(served_date, updated_ts) AS served_date,
-       max(updated_ts) AS updated_ts, arg_max(institution_id, updated_ts) AS institution_id,
-       arg_max(channel_id, updated_ts) AS channel_id, arg_max(location_id, updated_ts) AS location_id,
-       arg_max(display_id, updated_ts) AS display_id, arg_max(method_id, updated_ts) AS method_id,
-       arg_max(offer_id, updated_ts) AS offer_id
+SELECT serve_id, served_ts, served_date, updated_ts, institution_id, channel_id, location_id, display_id,
+       method_id, offer_id
 FROM offer_serves WHERE serve_id IS NOT NULL AND updated_ts < TIMESTAMP '2024-03-08 00:00:00'
-GROUP BY serve_id"""
+QUALIFY row_number() OVER (PARTITION BY serve_id ORDER BY updated_ts DESC) = 1"""
 
 
 def merge_changes_into(current_path: str, changes: DataFrame, out_path: str) -> DataFrame:

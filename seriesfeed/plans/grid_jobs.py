@@ -303,3 +303,41 @@ def spec_metric_points(spark: SparkSession, data_dir: str, start=REPORT_WINDOW[0
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def spec_points_sql(spec_id: int, labels, columns, ver, what, tags: str) -> str:
+    """SQL of one definition's hour-aligned points over the sample window (DuckDB dialect)."""
+    cols = ", ".join(columns)
+    match = " AND ".join(f"c.{c} IS NOT DISTINCT FROM s.{c}" for c in columns)
+    parts = [f"'ver={ver}'"] if ver is not None else []
+    parts += [f"'{label}=' || coalesce(CAST(g.{c} AS VARCHAR), 'None')" for label, c in zip(labels, columns)]
+    if what is not None:
+        parts.append(f"'what={what}'")
+    return f"""SELECT CAST({spec_id} AS BIGINT) AS spec_id, bucket, name, value, epoch,
+       CAST(json_object('name', name, 'timestamp', epoch, 'value', value, 'tags', json('{tags}')) AS VARCHAR) AS record
+FROM (
+  WITH win AS (SELECT date_trunc('hour', served_ts) AS bucket, * FROM offer_serves
+               WHERE served_ts >= TIMESTAMP '2024-02-05 11:00:00' AND served_ts < TIMESTAMP '2024-02-10 11:00:00'),
+  s AS (SELECT DISTINCT {cols} FROM offer_serves WHERE served_date >= DATE '2015-01-01'),
+  c AS (SELECT bucket, {cols}, count(serve_id) AS n FROM win GROUP BY ALL),
+  g AS (SELECT sp.bucket, s.*, CAST(coalesce(c.n, 0) AS BIGINT) AS value
+        FROM (SELECT DISTINCT bucket FROM win) sp CROSS JOIN s
+        LEFT JOIN c ON c.bucket = sp.bucket AND {match})
+  SELECT g.bucket, g.value, CAST(epoch(g.bucket) AS BIGINT) AS epoch, concat_ws('.', {', '.join(parts)}) AS name
+  FROM g)"""
+
+
+# The active definitions of the metric definition table: spec id, labels, columns, ver, what, tags.
+ACTIVE_SPECS = [
+    (1, ("InstitutionID", "ChannelID", "LocationID", "DisplayID", "MarkServedMethodID"),
+     ("institution_id", "channel_id", "location_id", "display_id", "method_id"),
+     "1", "offerserved_counts_per_hour", '{"target_type":"counter"}'),
+    (2, ("InstitutionID", "OfferID", "SourceChannelID", "LocationID", "SourceDisplayID", "DisplayID",
+         "MarkServedMethodID", "SourceMarkServedMethodID"),
+     ("institution_id", "offer_id", "src_channel_id", "location_id", "src_display_id", "display_id", "method_id",
+      "src_method_id"),
+     "1", "offerserved_counts_per_hour", '{"target_type":"counter"}'),
+    (3, ("InstitutionID", "ChannelID"), ("institution_id", "channel_id"), "2", "serves_by_channel_per_hour",
+     '{"target_type":"counter", "team":"ads"}'),
+]
+SPEC_METRIC_POINTS_SQL = "\nUNION ALL\n".join(spec_points_sql(*s) for s in ACTIVE_SPECS)
