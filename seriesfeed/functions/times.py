@@ -96,3 +96,26 @@ def cutoff_hour(now: dt.datetime, lag_hours: int) -> dt.datetime:
     An hour is never closed early: with ``now - lag`` inside hour H, hour H is still open.
     """
     return floor_hour_py(now - dt.timedelta(hours=lag_hours))
+
+
+def parse_timestamps(df, col: str, fmt: str = "yyyy-MM-dd HH:mm:ss", out: str | None = None):
+    """Adds a ``TIMESTAMP_NTZ`` column (``out``, default ``col``) and a ``parse_ok`` flag.
+
+    ``parse_ok`` is false only for a non-NULL value that did not parse.
+
+    Timestamp columns pass through; text is parsed with the Spark datetime pattern ``fmt`` and bad
+    text gives NULL with ``parse_ok`` false instead of failing the job.
+    """
+    from pyspark.sql import types as T
+
+    out = out or col
+    kind = df.schema[col].dataType
+    if isinstance(kind, T.TimestampNTZType):
+        parsed = F.col(col)
+    elif isinstance(kind, T.StringType):
+        # Parsed on the UTC line and read back as wall-clock time, so no session zone applies.
+        instant = F.try_to_timestamp(F.concat(F.col(col), F.lit(" +0000")), F.lit(fmt + " Z"))
+        parsed = F.timestamp_add("MICROSECOND", F.unix_micros(instant), ntz(EPOCH))
+    else:
+        parsed = F.col(col).cast("timestamp_ntz")
+    return df.withColumn(out, parsed).withColumn("parse_ok", F.col(out).isNotNull() | F.col(col).isNull())

@@ -65,3 +65,11 @@ def window_rule_diff(df: DataFrame, date_col: str, ts_col: str, start_date, end_
     by_time = F.coalesce(time_window(ts_col, start_ts, end_ts), F.lit(False))
     return (df.where(by_date != by_time)
             .withColumn("side", F.when(by_date, F.lit("date_only")).otherwise(F.lit("time_only"))))
+
+
+def closed_rows(df: DataFrame, ts_col: str, now: dt.datetime, lag_hours: int = 96) -> DataFrame:
+    """Rows of hours that are closed at ``now``: event time before the start of the hour of
+    ``now - lag``, so no partial hour is ever sent."""
+    from seriesfeed.functions.times import cutoff_hour
+
+    return df.where(F.col(ts_col) < ntz(cutoff_hour(now, lag_hours)))

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesfeed.functions.encode import batch_body
-from seriesfeed.session import shared_dir
+from seriesfeed.session import new_work_dir
+from seriesfeed.sources.files import snapshot_table
 
 _LOCAL_BITS = 33
 
@@ -49,8 +50,7 @@ def with_positions(points: DataFrame, keys: Sequence[str], name: str = "position
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_range", F.shiftright("_mid", _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    shared_dir(points.sparkSession)
-    tagged = tagged.checkpoint(eager=True)
+    tagged = snapshot_table(tagged, new_work_dir(points.sparkSession, "positions"))
     sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
@@ -129,3 +129,12 @@ def batch_bodies(batched: DataFrame, group_keys: Sequence[str] = ("batch_id",),
             .agg(F.count(F.lit(1)).alias("n_points"), recs.alias("_recs"))
             .withColumn("body", batch_body(F.transform("_recs", lambda x: x["r"])))
             .drop("_recs"))
+
+
+def limit_rows(df: DataFrame, n: int | None, order_by: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows in a total order (``None`` keeps every row). An order is required so
+    that the cap is reproducible; Spark plans it as a per-partition top-n merge."""
+    if not order_by:
+        raise ValueError("a row cap needs an order")
+    ordered = df.orderBy(*order_exprs(order_by))
+    return ordered if n is None else ordered.limit(n)

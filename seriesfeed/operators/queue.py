@@ -45,7 +45,17 @@ def parse_records(queue: DataFrame, record: str = "record") -> DataFrame:
 
 def name_labels(name: F.Column) -> F.Column:
     """Map of a metric name's ``label=value`` parts (split at the first '='; a part without '='
-    maps to NULL; the last of duplicate labels wins)."""
+    maps to NULL; the last of duplicate labels wins).
+
+    Names without a repeated label, nearly all of them, take ``str_to_map``; only names that
+    repeat a label go through the slower element-by-element de-duplication.
+    """
+    keys = name_label_keys(name)
+    simple = F.str_to_map(name, F.lit(r"\."), F.lit("="))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), simple).otherwise(_labels_last_wins(name))
+
+
+def _labels_last_wins(name: F.Column) -> F.Column:
     parts = F.split(name, r"\.", -1)
 
     def entry(p: F.Column) -> F.Column:
@@ -62,9 +72,9 @@ def name_labels(name: F.Column) -> F.Column:
 
 
 def name_label_keys(name: F.Column) -> F.Column:
-    """The label names of a metric name, in name order (duplicates kept)."""
-    return F.transform(F.split(name, r"\.", -1),
-                       lambda p: F.when(F.instr(p, "=") > 0, F.substring_index(p, "=", 1)).otherwise(p))
+    """The label names of a metric name, in name order (duplicates kept): each '.'-separated
+    part up to its first '='."""
+    return F.split(F.regexp_replace(name, r"=[^.]*", ""), r"\.", -1)
 
 
 def first_copies(queue: DataFrame, group: Sequence[str] = ("queue_name",), record: str = "record",

@@ -9,6 +9,10 @@ shuffling the grid itself:
 3. the catalog is joined to those maps on the series columns (one row per series on both sides);
 4. the hour axis, whose size is bounded and checked, is broadcast and crossed with the series
    rows; each output row looks its value up in the map, zero when absent.
+
+The series side is spread over the cluster's full parallelism before the product: the catalog is
+small, so adaptive execution would otherwise coalesce it into a few partitions, while the grid it
+produces is hours times larger.
 """
 
 from __future__ import annotations
@@ -52,6 +56,12 @@ def window_hours(start: dt.datetime, end: dt.datetime) -> int:
     return int((end - first).total_seconds() // 3600) + 1
 
 
+def grid_partitions(spark: SparkSession) -> int:
+    """Partitions of a grid's series side: at least one per core of the cluster."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, configured, 1)
+
+
 def broadcast_hours(spine: DataFrame, bound: int | None = None) -> DataFrame:
     """Broadcasts the hour axis when its size is proven small.
 
@@ -101,7 +111,8 @@ def dense_grid(spine: DataFrame, series: DataFrame, counts: DataFrame, dims: Seq
     joined = s.join(c, _keys_match(s, c, dims, null_safe=True), "left").select(
         *[F.col(f"s.{d}").alias(d) for d in dims], F.col("c._hours"))
     axis = broadcast_hours(spine, spine_bound)
-    return joined.crossJoin(axis).select(
+    spread = joined.repartition(grid_partitions(series.sparkSession), *dims)
+    return spread.crossJoin(axis).select(
         "bucket", *dims,
         F.coalesce(F.try_element_at("_hours", F.col("bucket")), F.lit(0)).cast("long").alias(value_name))
 

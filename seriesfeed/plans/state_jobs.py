@@ -15,7 +15,7 @@ from seriesfeed.plans.fact_jobs import SPAN
 from seriesfeed.session import new_work_dir
 from seriesfeed.sources.files import snapshot_table
 from seriesfeed.sources.tables import read_table
-from seriesfeed.spec import DIMS, LABELS
+from seriesfeed.spec import DIMS
 
 NEXT_WINDOW_NOW = dt.datetime(2024, 2, 14, 9, 5, 7)
 
@@ -276,24 +276,28 @@ SELECT * FROM j WHERE shipped <> current"""
 
 
 def shipped_vs_current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged hourly values of standard records that no longer match the serve counts in the facts."""
+    """Staged hourly values of standard records that no longer match the serve counts in the facts.
+
+    Standard names are recognised with one anchored pattern (exactly the standard labels, in
+    order); its groups are the five dimension values ('None' is NULL).
+    """
     parsed = q.parse_records(_queue(spark, data_dir)).where("parse_ok")
-    wanted = F.array(*[F.lit(x) for x in ("ver", *LABELS, "what")])
-    std = parsed.where(q.name_label_keys(F.col("name")) == wanted)
+    std = parsed.where(F.col("name").rlike(STANDARD_NAME_PATTERN))
     cols = []
     oks = F.lit(True)
-    for label, d in zip(LABELS, DIMS):
-        text = F.col("labels")[label]
-        cols.append(F.when(text == "None", F.lit(None)).otherwise(F.expr(f"try_cast(labels['{label}'] AS BIGINT)"))
-                    .cast("long").alias(d))
-        oks = oks & ((text == "None") | F.expr(f"try_cast(labels['{label}'] AS BIGINT)").isNotNull())
+    for i, d in enumerate(DIMS, start=1):
+        text = F.regexp_extract("name", STANDARD_NAME_PATTERN, i)
+        number = text.try_cast("bigint")
+        cols.append(F.when(text == "None", F.lit(None)).otherwise(number).cast("long").alias(d))
+        oks = oks & ((text == "None") | number.isNotNull())
     records = std.select("queue_name", "seq", "name", "epoch", F.col("value").alias("shipped"),
                          from_epoch_seconds("epoch").alias("bucket"), oks.alias("_ok"), *cols)
     facts = read_table(spark, data_dir, "offer_serves", ["serve_id", "served_ts", *DIMS]).where(
         F.col("served_ts").isNotNull())
-    # Only the hours that were staged are counted (a semi-join on the staged hours first).
+    # Only the staged hours are counted: a semi-join on them first (adaptive execution broadcasts
+    # the staged hours when they turn out small, which they are: runs cover days, not years).
     hours = records.select("bucket").distinct()
-    facts = facts.withColumn("bucket", hour_bucket("served_ts")).join(broadcast_hours(hours), "bucket", "left_semi")
+    facts = facts.withColumn("bucket", hour_bucket("served_ts")).join(hours, "bucket", "left_semi")
     counts = facts.groupBy("bucket", *DIMS).agg(F.count("serve_id").alias("n"))
     r, c = records.alias("r"), counts.alias("c")
     cond = F.col("r._ok") & (F.col("r.bucket") == F.col("c.bucket"))
