@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from seriesfeed.functions.encode import metric_name, metric_record
 from seriesfeed.functions.times import cutoff_hour, epoch_seconds, hour_bucket, parse_run_time
+from seriesfeed.plans.incremental import backfill
 from seriesfeed.plans.points import pipeline_grid, reference_grid
+from seriesfeed.sources.ledger import read_ledger
 from seriesfeed.spec import DEFAULT_SPEC, MetricSpec
 from tests.fixtures import edge_facts
 
@@ -90,3 +92,19 @@ def test_spec_rejects_unparseable_labels():
         MetricSpec(labels=("A.B",), columns=("institution_id",))
     with pytest.raises(ValueError):
         MetricSpec(tags="[1]")
+
+
+def test_interrupted_backfill_resumes_where_its_ledger_ends(spark, scratch):
+    facts = edge_facts(spark)
+    first = dt.datetime(2024, 1, 10)
+    fresh = backfill(spark, facts, DEFAULT_SPEC, f"{scratch}/fresh", first, runs=3)
+    backfill(spark, facts, DEFAULT_SPEC, f"{scratch}/resumed", first, runs=1)
+    resumed = backfill(spark, facts, DEFAULT_SPEC, f"{scratch}/resumed", first, runs=3)
+    assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)
+    rows = read_ledger(spark, f"{scratch}/resumed/ledger").orderBy("run_id").collect()
+    assert [r["run_id"] for r in rows] == [1, 2, 3]
+    assert [r["from_ts"] for r in rows] == [first + dt.timedelta(days=i) for i in range(3)]
+    grid = fresh.groupBy("run_no").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("v"))
+    expected = {r["run_no"]: (r["n"], r["v"] or 0) for r in grid.collect()}
+    assert {r["run_id"]: (r["n_points"], r["total_value"]) for r in rows} == {
+        k: expected.get(k, (0, 0)) for k in (1, 2, 3)}
