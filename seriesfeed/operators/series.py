@@ -95,13 +95,14 @@ def _keys_match(left: DataFrame, right: DataFrame, dims: Sequence[str], null_saf
 
 def dense_grid(spine: DataFrame, series: DataFrame, counts: DataFrame, dims: Sequence[str],
                null_safe: bool = True, spine_bound: int | None = None,
-               count_name: str = "n", value_name: str = "value") -> DataFrame:
+               count_name: str = "n", value_name: str = "value", carry: Sequence[str] = ()) -> DataFrame:
     """One row per hour of ``spine`` and series of ``series``, valued by ``counts`` or 0.
 
     ``null_safe=False`` reproduces plain-equality matching: a series with a NULL dimension never
     matches a count and always gets 0. Counts for series outside the catalog are dropped.
+    ``carry`` names further columns of ``series`` that every point of the series keeps.
     """
-    dims = list(dims)
+    dims, carry = list(dims), list(carry)
     if not null_safe:
         counts = counts.where(reduce(lambda a, b: a & b, [F.col(d).isNotNull() for d in dims]))
     per_series = (counts.groupBy(*dims)
@@ -109,12 +110,13 @@ def dense_grid(spine: DataFrame, series: DataFrame, counts: DataFrame, dims: Seq
     s = series.alias("s")
     c = per_series.alias("c")
     joined = s.join(c, _keys_match(s, c, dims, null_safe=True), "left").select(
-        *[F.col(f"s.{d}").alias(d) for d in dims], F.col("c._hours"))
+        *[F.col(f"s.{d}").alias(d) for d in dims], *[F.col(f"s.{k}").alias(k) for k in carry], F.col("c._hours"))
     axis = broadcast_hours(spine, spine_bound)
     spread = joined.repartition(grid_partitions(series.sparkSession), *dims)
     return spread.crossJoin(axis).select(
         "bucket", *dims,
-        F.coalesce(F.try_element_at("_hours", F.col("bucket")), F.lit(0)).cast("long").alias(value_name))
+        F.coalesce(F.try_element_at("_hours", F.col("bucket")), F.lit(0)).cast("long").alias(value_name),
+        *carry)
 
 
 def zero_grid(spine: DataFrame, series: DataFrame, spine_bound: int | None = None) -> DataFrame:
