@@ -14,7 +14,7 @@ from seriesfeed.operators.series import broadcast_hours
 from seriesfeed.plans.fact_jobs import SPAN
 from seriesfeed.session import new_work_dir
 from seriesfeed.sources.files import snapshot_table
-from seriesfeed.sources.tables import read_table
+from seriesfeed.sources.tables import read_table, spread_thin_scan
 from seriesfeed.spec import DIMS
 
 NEXT_WINDOW_NOW = dt.datetime(2024, 2, 14, 9, 5, 7)
@@ -196,7 +196,7 @@ def _queue(spark, data_dir):
 def queue_record_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validates and parses staged records; records that do not parse go to a quarantine table."""
     work = new_work_dir(spark, "queue_record_parse")
-    parsed = snapshot_table(q.parse_records(_queue(spark, data_dir)), f"{work}/parsed")
+    parsed = snapshot_table(q.parse_records(spread_thin_scan(_queue(spark, data_dir))), f"{work}/parsed")
     snapshot_table(parsed.where(~F.col("parse_ok")).select("queue_name", "seq", "record"), f"{work}/quarantine")
     return parsed.select("queue_name", "seq", "parse_ok", "name", "epoch", "value", "labels")
 
@@ -210,7 +210,7 @@ FROM p WHERE parse_ok GROUP BY name"""
 
 def queue_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct staged metric name with its queues, time range and record count."""
-    parsed = q.parse_records(_queue(spark, data_dir)).where("parse_ok")
+    parsed = q.parse_records(spread_thin_scan(_queue(spark, data_dir))).where("parse_ok")
     return parsed.groupBy("name").agg(F.count_distinct("queue_name").alias("n_queues"),
                                       F.count(F.lit(1)).alias("n_records"),
                                       F.min("epoch").alias("first_epoch"), F.max("epoch").alias("last_epoch"))
@@ -281,7 +281,7 @@ def shipped_vs_current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Standard names are recognised with one anchored pattern (exactly the standard labels, in
     order); its groups are the five dimension values ('None' is NULL).
     """
-    parsed = q.parse_records(_queue(spark, data_dir)).where("parse_ok")
+    parsed = q.parse_records(spread_thin_scan(_queue(spark, data_dir))).where("parse_ok")
     std = parsed.where(F.col("name").rlike(STANDARD_NAME_PATTERN))
     cols = []
     oks = F.lit(True)
@@ -290,8 +290,11 @@ def shipped_vs_current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         number = text.try_cast("bigint")
         cols.append(F.when(text == "None", F.lit(None)).otherwise(number).cast("long").alias(d))
         oks = oks & ((text == "None") | number.isNotNull())
-    records = std.select("queue_name", "seq", "name", "epoch", F.col("value").alias("shipped"),
-                         from_epoch_seconds("epoch").alias("bucket"), oks.alias("_ok"), *cols)
+    # Parsed once and stored: the staged hours and the comparison both read the small table.
+    records = snapshot_table(
+        std.select("queue_name", "seq", "name", "epoch", F.col("value").alias("shipped"),
+                   from_epoch_seconds("epoch").alias("bucket"), oks.alias("_ok"), *cols),
+        f"{new_work_dir(spark, 'shipped_vs_current_counts')}/records")
     facts = read_table(spark, data_dir, "offer_serves", ["serve_id", "served_ts", *DIMS]).where(
         F.col("served_ts").isNotNull())
     # Only the staged hours are counted: a semi-join on them first (adaptive execution broadcasts

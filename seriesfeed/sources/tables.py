@@ -39,3 +39,14 @@ def scan_facts(spark: SparkSession, data_dir: str, columns: Sequence[str] | None
                source: str = FACT_TABLE) -> DataFrame:
     """The serve fact table of ``data_dir``, optionally narrowed to ``columns``."""
     return read_table(spark, data_dir, source, columns)
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan over the cluster's cores when it arrives in fewer partitions than that.
+
+    For CPU-heavy row work (parsing JSON text, regular expressions). A table stored in a few large
+    row groups is read by as many tasks only; a table that already spans the cluster is returned
+    unchanged, so the round-robin shuffle is paid only where it buys parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
