@@ -6,10 +6,13 @@ import os
 from pyspark.sql import functions as F
 
 from seriesfeed.plans import incremental as inc
+from seriesfeed.plans.batch_jobs import batch_bodies, record_run, window_records
+from seriesfeed.plans.grid_jobs import HOURLY_POINTS_EXACT_WINDOW_SQL
 from seriesfeed.sources import delivery, ledger, outbox
 from seriesfeed.sources.transport import HttpTransport, SpoolTransport
 from seriesfeed.spec import DEFAULT_SPEC
 from tests.fixtures import serve_row
+from tests.oracle import duck_connection
 
 
 class FlakyTransport:
@@ -120,3 +123,30 @@ def test_adjacent_windows_equal_one_long_window(spark, scratch):
     counted = facts.where((F.col("served_ts") >= F.lit("2024-01-11 11:00:00").cast("timestamp_ntz"))
                           & (F.col("served_ts") < F.lit("2024-01-15 11:00:00").cast("timestamp_ntz"))).count()
     assert total == counted
+
+
+def test_record_run_appends_one_row_with_the_window_totals(spark, sf_tiny):
+    rows = record_run(spark, sf_tiny).collect()
+    n, total = duck_connection(sf_tiny).execute(
+        f"SELECT count(*), coalesce(sum(value), 0) FROM ({HOURLY_POINTS_EXACT_WINDOW_SQL})").fetchone()
+    assert len(rows) == 1
+    row = rows[0]
+    assert (row["run_id"], row["run_key"], row["dry_run"]) == (1, "run-0000001", False)
+    assert (row["from_ts"], row["to_ts"]) == (dt.datetime(2024, 2, 5, 11), dt.datetime(2024, 2, 10, 11))
+    assert (row["n_points"], row["total_value"], row["window_seconds"]) == (n, total, 432000.0)
+    assert row["runtime_seconds"] >= 0
+
+
+def test_posted_bodies_are_the_batch_bodies_in_order(spark, sf_tiny, scratch):
+    spool = os.path.join(scratch, "spool")
+    recs = window_records(spark, sf_tiny).select(F.lit(0).alias("lane"), "batch_id", "position", "record")
+    receipts = delivery.ship_records(recs, SpoolTransport(spool), os.path.join(scratch, "receipts"),
+                                     key_prefix="post").collect()
+    expected = {r["batch_id"]: (r["n_points"], r["body"]) for r in batch_bodies(spark, sf_tiny).collect()}
+    assert sorted(r["batch_id"] for r in receipts) == list(range(len(expected)))
+    assert all(r["status"] == 200 and r["attempt"] == 1 for r in receipts)
+    assert sorted(r["posted_ts"] for r in receipts) == [r["posted_ts"] for r in
+                                                        sorted(receipts, key=lambda r: r["batch_id"])]
+    for r in receipts:
+        with open(os.path.join(spool, f"post-0-{r['batch_id']:09d}.json")) as f:
+            assert (r["n_points"], f.read()) == expected[r["batch_id"]]
