@@ -8,8 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "seriesfeed", master: str | None = None) -> SparkSession:
-    """A session with the settings the jobs rely on: UTC wall clock, AQE, Arrow, no UI."""
+    """A session with the settings the jobs rely on: UTC wall clock, AQE, Arrow, no UI.
+
+    Streaming state (every open hour of every series, for the whole lag) goes to RocksDB with
+    changelog checkpoints unless the cluster already names a state store: it lives on local disk
+    instead of the executor heap, and each micro-batch uploads only its changes. A checkpoint keeps
+    the provider it was started with.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -20,6 +30,9 @@ def build_session(app_name: str = "seriesfeed", master: str | None = None) -> Sp
              .config("spark.sql.execution.arrow.pyspark.enabled", "true")
              .config("spark.ui.enabled", "false")
              .getOrCreate())
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     return spark
 
 

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from seriesfeed.session import ROCKSDB_STATE_STORE, STATE_STORE_KEY, build_session
 from seriesfeed.sources.tables import FACT_SCHEMA
 from seriesfeed.streaming import hourly as st
 from tests.fixtures import serve_row
@@ -98,3 +99,18 @@ def test_ingest_quarantines_rows_without_time(spark, scratch):
     assert table.count() == len(rows) - 1
     assert table.where(F.col("part_date") != F.col("served_ts").cast("date")).count() == 0
     assert spark.read.parquet(os.path.join(scratch, "q")).count() == 1
+
+
+def test_session_puts_stream_state_in_rocksdb_unless_a_store_is_named(spark):
+    prior = spark.conf.get(STATE_STORE_KEY, None)
+    hdfs = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    try:
+        spark.conf.unset(STATE_STORE_KEY)
+        assert build_session().conf.get(STATE_STORE_KEY) == ROCKSDB_STATE_STORE
+        spark.conf.set(STATE_STORE_KEY, hdfs)
+        assert build_session().conf.get(STATE_STORE_KEY) == hdfs
+    finally:
+        if prior is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, prior)
