@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from seriesfeed.functions.encode import metric_name, metric_record
 from seriesfeed.functions.times import cutoff_hour, epoch_seconds, hour_bucket, parse_run_time
+from seriesfeed.operators.audit import latest_versions
 from seriesfeed.plans.incremental import backfill
 from seriesfeed.plans.points import pipeline_grid, reference_grid
 from seriesfeed.sources.ledger import read_ledger
 from seriesfeed.spec import DEFAULT_SPEC, MetricSpec
-from tests.fixtures import edge_facts
+from tests.fixtures import edge_facts, ts
 
 START, END = dt.datetime(2024, 1, 10, 11), dt.datetime(2024, 1, 11, 11)
 
@@ -108,3 +109,17 @@ def test_interrupted_backfill_resumes_where_its_ledger_ends(spark, scratch):
     expected = {r["run_no"]: (r["n"], r["v"] or 0) for r in grid.collect()}
     assert {r["run_id"]: (r["n_points"], r["total_value"]) for r in rows} == {
         k: expected.get(k, (0, 0)) for k in (1, 2, 3)}
+
+
+def test_latest_version_ties_keep_the_same_row_in_any_order(spark):
+    # Made-up versions: serve 1 has two different rows loaded at the same time.
+    rows = [(1, ts("2024-01-02 00:00:00"), 5), (1, ts("2024-01-02 00:00:00"), 7), (1, ts("2024-01-01 00:00:00"), 9),
+            (None, ts("2024-01-03 00:00:00"), 1), (2, ts("2024-01-01 00:00:00"), None)]
+    cols = ["serve_id", "updated_ts", "display_id"]
+    picked = set()
+    for order in (rows, rows[::-1]):
+        df = spark.createDataFrame(order, "serve_id bigint, updated_ts timestamp_ntz, display_id bigint")
+        for parts in (1, 3):
+            out = latest_versions(df.repartition(parts), "serve_id", "updated_ts", cols).collect()
+            picked.add(tuple(sorted(tuple(r) for r in out)))
+    assert picked == {((1, ts("2024-01-02 00:00:00"), 7), (2, ts("2024-01-01 00:00:00"), None))}
