@@ -141,9 +141,16 @@ def duplicate_serves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- dedup_hourly_counts ----------------------------------------------------------------------
+def _latest_ties(columns) -> str:
+    """SQL order that breaks ties between versions as ``latest_versions`` does: the other columns
+    in order, greatest first, NULL lowest."""
+    return ", ".join(f"{c} DESC NULLS LAST" for c in columns)
+
+
 DEDUP_HOURLY_COUNTS_SQL = f"""
 WITH latest AS (SELECT * FROM offer_serves WHERE serve_id IS NOT NULL
-                QUALIFY row_number() OVER (PARTITION BY serve_id ORDER BY updated_ts DESC) = 1)
+                QUALIFY row_number() OVER (PARTITION BY serve_id ORDER BY updated_ts DESC,
+                  {_latest_ties(["served_ts", "updated_ts", *DIMS])}) = 1)
 SELECT date_trunc('hour', served_ts) AS bucket, {DIM_LIST}, count(*) AS n FROM latest
 WHERE served_ts >= TIMESTAMP '2024-02-05 11:00:00' AND served_ts < TIMESTAMP '2024-02-10 11:00:00'
 GROUP BY ALL"""
@@ -163,7 +170,7 @@ MERGE_SERVE_CHANGES_SQL = """
 SELECT serve_id, served_ts, served_date, updated_ts, institution_id, channel_id, location_id, display_id,
        method_id, offer_id
 FROM offer_serves WHERE serve_id IS NOT NULL AND updated_ts < TIMESTAMP '2024-03-08 00:00:00'
-QUALIFY row_number() OVER (PARTITION BY serve_id ORDER BY updated_ts DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY serve_id ORDER BY updated_ts DESC, """ + _latest_ties(MERGE_COLUMNS[1:]) + ") = 1"
 
 
 def merge_changes_into(current_path: str, changes: DataFrame, out_path: str) -> DataFrame:

@@ -130,13 +130,15 @@ FIRST_ARRIVAL_SCHEMA = FACT_SCHEMA
 
 def first_arrivals_to(stream: DataFrame, path: str, checkpoint: str, id_col: str = "serve_id",
                       arrival_col: str = "updated_ts") -> None:
-    """Passes on each id once, with the row of its least arrival time; ids already emitted by an
-    earlier micro-batch are never emitted again, also across restarts."""
+    """Passes on each id once, with the row of its least arrival time (rows arriving at the same
+    time are ordered by their other columns); ids already emitted by an earlier micro-batch are
+    never emitted again, also across restarts."""
     others = [c for c in FACT_COLUMNS if c != id_col]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        best = F.min_by(F.struct(*others), F.col(arrival_col)).alias("_row")
+        row = F.struct(*others)
+        best = F.min_by(row, F.struct(F.col(arrival_col), row)).alias("_row")
         firsts = (batch.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(best)
                   .select(id_col, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*FACT_COLUMNS))
         seen = _earlier_batches(spark, path, batch_id, FIRST_ARRIVAL_SCHEMA).select(id_col)
