@@ -14,10 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesfeed.functions.encode import composite_key, encode_points, metric_name, metric_record
-from seriesfeed.functions.times import epoch_seconds, format_time
+from seriesfeed.functions.encode import composite_key, encode_points
+from seriesfeed.functions.times import format_time
 from seriesfeed.operators import series as ops
-from seriesfeed.operators.filters import date_range, time_window
+from seriesfeed.operators.filters import date_range
 from seriesfeed.plans import points as pts
 from seriesfeed.session import new_work_dir
 from seriesfeed.sources.files import snapshot_table

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seriesfeed.functions.encode import encode_points
 from seriesfeed.operators.filters import date_range, time_window
 from seriesfeed.operators.series import (
-    calendar_spine, dense_grid, hour_spine, hourly_counts, series_catalog, window_hours,
+    calendar_spine, dense_grid, hourly_counts, series_catalog, window_hours,
 )
 from seriesfeed.sources.tables import read_table, scan_facts
 from seriesfeed.spec import DEFAULT_SPEC, MetricSpec
