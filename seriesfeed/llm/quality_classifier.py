@@ -99,8 +99,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 4000) -
 def quality_scores(texts: pa.Array, model: QualityModel) -> np.ndarray:
     """The probability of good quality of each text."""
     words = split_words(texts)
-    features, starts = _features(words)
-    each = np.column_stack([segment_sums(model.evidence[features], starts), np.diff(starts)])
+    owners, buckets = character_ngrams(words.distinct, NGRAMS, BITS)
+    whole = (word_hashes(words.distinct) >> np.uint64(64 - BITS)).astype(np.int64)
+    known = len(words.distinct)
+    each = np.column_stack([model.evidence[whole] + np.bincount(owners, model.evidence[buckets], known), 1 + np.bincount(owners, minlength=known)])
     total = segment_sums(each[words.index], words.starts)
     repeats = _repeats(words)
     shares = (total[:, 0] + repeats * model.evidence[REPEATED]) / np.maximum(1, total[:, 1] + repeats)

@@ -22,11 +22,11 @@ WINDOW = 5
 
 #: What a rule may put a threshold on, from a row of `text_statistics`.
 MEASURES = {
-    "chars_per_word": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "repeated_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "duplicate_lines": F.col("n_dup_lines") / F.lit(1.0),
-    "words": F.col("n_words") / F.lit(1.0),
+    "chars_per_word": "word_chars / greatest(n_words, 1)",
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "repeated_share": "n_repeat_words / greatest(n_words, 1)",
+    "duplicate_lines": "double(n_dup_lines)",
+    "words": "double(n_words)",
 }
 
 
@@ -157,7 +157,7 @@ def fit_rules(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000) -
 
     `labels` has `doc_id` and `quality` (1: good, 0: not). Without labels there are no rules."""
     sample = labelled_sample(documents, labels, "quality", max_rows).select("label", text_statistics(F.col("text")).alias("found"))
-    rows = sample.select("label", "found.*").where(~base_failed()).select("label", *[x.alias(k) for k, x in MEASURES.items()]).collect()
+    rows = sample.select("label", "found.*").where(~base_failed()).select("label", *[F.expr(x).alias(k) for k, x in MEASURES.items()]).collect()
     if not rows:
         return []
     return learn_rules({k: np.array([x[k] for x in rows]) for k in MEASURES}, np.array([x["label"] == 0 for x in rows]))
@@ -169,7 +169,8 @@ def passes(rules: list[Rule]) -> Column:
     for rule in rules:
         holds = F.lit(True)
         for measure, above, threshold in rule:
-            holds &= MEASURES[measure] >= threshold if above else MEASURES[measure] <= threshold
+            value = F.expr(MEASURES[measure])
+            holds &= value >= threshold if above else value <= threshold
         verdict = verdict.when(holds, False)
     return verdict.otherwise(True)
 

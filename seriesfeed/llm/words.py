@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes that one step works on; bounds the memory of a task, whatever the batch size.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 _PRIME = np.uint64(0x100000001B3)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
