@@ -1,8 +1,8 @@
 """Time expressions that never depend on the session time zone.
 
-Event times are ``TIMESTAMP_NTZ`` (wall-clock, no zone). ``date_trunc`` and ``unix_seconds`` go
-through the session zone, so hour buckets and epoch seconds are built from date and field
-arithmetic instead.
+Event times are ``TIMESTAMP_NTZ`` (wall-clock, no zone). ``date_trunc``, ``timestampdiff``,
+``date_format`` and ``unix_seconds`` go through the session zone, so hour buckets, epoch seconds and
+texts are built from dates, time fields and casts instead.
 """
 
 from __future__ import annotations
@@ -41,10 +41,18 @@ def hours_after(ts, hours: int) -> Column:
 
 def epoch_seconds(ts, utc_offset_seconds: int = 0) -> Column:
     """Whole seconds from 1970-01-01 00:00 to ``ts``, minus a fixed UTC offset of the wall clock."""
-    secs = F.timestamp_diff("SECOND", ntz(EPOCH), _col(ts))
+    ts = _col(ts)
+    secs = F.unix_date(ts.cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
     return secs - F.lit(utc_offset_seconds) if utc_offset_seconds else secs
 
 
+def epoch_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to ``ts``."""
+    ts = _col(ts)
+    fraction = (F.date_part(F.lit("SECOND"), ts) - F.second(ts)) * 1000000
+    return epoch_seconds(ts) * 1000000 + fraction.cast("long")
+
+
 def from_epoch_seconds(secs) -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` for whole epoch seconds (the inverse of :func:`epoch_seconds`)."""
     return F.timestamp_add("SECOND", _col(secs), ntz(EPOCH))
@@ -52,12 +60,12 @@ def from_epoch_seconds(secs) -> Column:
 
 def seconds_between(start, end) -> Column:
     """Signed length of ``[start, end)`` in seconds, with microsecond fractions."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1e6)
+    return (epoch_micros(end) - epoch_micros(start)) / F.lit(1e6)
 
 
 def hours_between(start, end) -> Column:
     """Signed hours from ``start`` to ``end``, with fractions."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(3.6e9)
+    return (epoch_micros(end) - epoch_micros(start)) / F.lit(3.6e9)
 
 
 def ceil_hour(ts) -> Column:
@@ -82,8 +90,9 @@ def parse_run_time(text) -> Column:
 
 def format_time(ts, fractions: bool = False) -> Column:
     """Renders a time as 'yyyy-MM-dd HH:mm:ss', optionally with six fraction digits."""
-    pattern = "yyyy-MM-dd HH:mm:ss.SSSSSS" if fractions else "yyyy-MM-dd HH:mm:ss"
-    return F.date_format(_col(ts), pattern)
+    text = _col(ts).cast("string")
+    whole = F.substring(text, 1, 19)
+    return F.concat(whole, F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0")) if fractions else whole
 
 
 def floor_hour_py(value: dt.datetime) -> dt.datetime:

@@ -35,7 +35,8 @@ def approx_distinct_hourly(rows: DataFrame, id_col: str = "serve_id", ts_col: st
 
 def approx_series_daily(rows: DataFrame, dims: Sequence[str], date_col: str = "served_date") -> DataFrame:
     """Approximate distinct series per day; a NULL dimension is a value of its own."""
-    series = F.xxhash64(F.struct(*[F.col(d) for d in dims]))
+    # The hash skips NULLs, so each column's NULL flag tells (1, NULL) from (NULL, 1).
+    series = F.xxhash64(*[x for d in dims for x in (F.col(d), F.col(d).isNull())])
     return rows.groupBy(date_col).agg(distinct_estimate(series).alias("est"))
 
 

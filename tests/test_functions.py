@@ -47,3 +47,24 @@ def test_jdbc_source_keeps_password_out_of_text():
     assert "made-up-password" not in repr(src)
     assert src.options()["password"] == "made-up-password"
     assert src.options()["preferTimestampNTZ"] == "true"
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from seriesfeed.functions import times
+
+    moments = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:00:00' AS a, TIMESTAMP_NTZ '2024-03-10 03:00:00.25' AS b")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = moments.select(times.epoch_seconds("a"), times.epoch_seconds("b"), times.seconds_between("a", "b"),
+                             times.format_time("a"), times.format_time("b", fractions=True)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(row) == (1710036000, 1710039600, 3600.25, "2024-03-10 02:00:00", "2024-03-10 03:00:00.250000")
+
+
+def test_series_sketch_tells_null_columns_apart(spark):
+    from seriesfeed.operators.approx import approx_series_daily
+
+    rows = spark.createDataFrame([("d", 1, 3, None), ("d", 1, None, 3)], "served_date string, x long, y long, z long")
+    assert round(approx_series_daily(rows, ["x", "y", "z"]).first()["est"]) == 2
