@@ -3,10 +3,11 @@
 The arrival clock is ``updated_ts``: hour H of the event time closes when a row that arrived at
 or after H + 1 hour + lag has been seen. Spark's watermark follows the greatest *event time* of
 the rows it sees, so every input row is turned into a "clock" event at its arrival time, and
-every counted row also into a "count" event inside its own hour (clamped to the hour and never
-later than its arrival). One windowed aggregation with a watermark of ``lag`` hours then closes
-window H exactly when the arrival clock reaches H + 1 hour + lag, emits it once (append mode)
-and forgets it; the state holds only the open hours. Rows that arrive after their hour closed
+every counted row also into a "count" event in its own hour, moved back by a fixed lead. Rows may
+carry an arrival time before their hour, by less than the lead, and still never move the clock
+ahead. One windowed aggregation with a watermark of ``lag + lead`` hours then closes hour H
+exactly when the arrival clock reaches H + 1 hour + lag, emits it once (append mode) and forgets
+it; the state holds only the open hours. Rows that arrive after their hour closed
 are dropped by the count filter and reported by :func:`late_row_stream`.
 
 All queries run with a checkpoint, so a restart resumes where the last one stopped and no hour
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seriesfeed.functions.times import EPOCH, hour_bucket, hours_after, hours_between, ntz
+from seriesfeed.functions.times import EPOCH, epoch_micros, hour_bucket, hours_after, hours_between, ntz
 from seriesfeed.sources.tables import FACT_COLUMNS, FACT_SCHEMA
 from seriesfeed.spec import DIMS
 
@@ -39,7 +40,7 @@ def read_serve_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
 
 def _instant(ts) -> F.Column:
     """Wall-clock NTZ time as an instant on the UTC time line (what watermarks require)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz(EPOCH), F.col(ts) if isinstance(ts, str) else ts))
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def _wall(instant: F.Column) -> F.Column:
@@ -48,26 +49,26 @@ def _wall(instant: F.Column) -> F.Column:
 
 def hourly_count_stream(stream: DataFrame, dims: Sequence[str] = DIMS, lag_hours: int = 96,
                         ts_col: str = "served_ts", arrival_col: str = "updated_ts",
-                        count_col: str = "serve_id") -> DataFrame:
-    """Closed hours' counts per series, each hour emitted once (append mode)."""
+                        count_col: str = "serve_id", lead_hours: int = 48) -> DataFrame:
+    """Closed hours' counts per series, each hour emitted once (append mode).
+
+    ``lead_hours`` must exceed the longest time by which an arrival time lies before its event hour."""
     bucket = hour_bucket(ts_col)
     counted = (F.col(ts_col).isNotNull() & F.col(count_col).isNotNull()
                & (F.col(arrival_col) < hours_after(bucket, lag_hours + 1)))
-    last_instant = F.timestamp_add("MICROSECOND", F.lit(-1), hours_after(bucket, 1))
-    count_time = F.least(F.greatest(F.col(arrival_col), bucket), last_instant)
     clock = F.struct(F.lit(False).alias("counted"), _instant(arrival_col).alias("ev"),
                      *[F.lit(None).cast(_LONG_DIM).alias(d) for d in dims])
-    count = F.struct(F.lit(True).alias("counted"), _instant(count_time).alias("ev"),
+    count = F.struct(F.lit(True).alias("counted"), _instant(hours_after(bucket, -lead_hours)).alias("ev"),
                      *[F.col(d).cast(_LONG_DIM).alias(d) for d in dims])
     events = stream.select(F.explode(F.when(counted, F.array(clock, count)).otherwise(F.array(clock))).alias("e"))
     # The clock events must reach the watermark: "counted" is aggregated, not grouped on, so the
     # final filter is on an aggregate result and cannot be pushed below the watermark.
     return (events.select("e.*")
-            .withWatermark("ev", f"{lag_hours} hours")
+            .withWatermark("ev", f"{lag_hours + lead_hours} hours")
             .groupBy(F.window("ev", "1 hour"), *dims)
             .agg(F.count(F.when(F.col("counted"), F.lit(1))).alias("n"))
             .where(F.col("n") > 0)
-            .select(_wall(F.col("window.start")).alias("bucket"), *dims, "n"))
+            .select(hours_after(_wall(F.col("window.start")), lead_hours).alias("bucket"), *dims, "n"))
 
 
 def late_row_stream(stream: DataFrame, lag_hours: int = 96, ts_col: str = "served_ts",
@@ -117,14 +118,6 @@ def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str)
     return spark.read.schema(schema + ", batch_id bigint").parquet(path).where(F.col("batch_id") < batch_id)
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, "left_anti")
-
-
 FIRST_ARRIVAL_SCHEMA = FACT_SCHEMA
 
 
@@ -153,20 +146,33 @@ CATALOG_SCHEMA = ("institution_id bigint, channel_id bigint, location_id bigint,
 
 def series_catalog_to(stream: DataFrame, path: str, checkpoint: str, dims: Sequence[str] = DIMS,
                       date_col: str = "served_date", year: int = 2014) -> None:
-    """Appends each new series (rows after ``year``) once, when its first rows arrive, with the
-    least arrival time and event time among those rows."""
+    """Records each new series (rows after ``year``) when its first rows arrive, and again when later
+    ones carry an earlier event time. :func:`read_catalog` gives one row per series."""
     from seriesfeed.operators.filters import after_year
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = (batch.where(after_year(date_col, year)).groupBy(*dims)
                  .agg(F.min("updated_ts").alias("first_arrival"), F.min("served_ts").alias("first_served")))
-        seen = _earlier_batches(spark, path, batch_id, CATALOG_SCHEMA).select(*dims)
-        write_batch(_null_safe_anti(fresh, seen, dims), path, batch_id)
+        # A known series with no earlier time to report is told nothing new.
+        known = _catalog_of(_earlier_batches(spark, path, batch_id, CATALOG_SCHEMA), dims).alias("k")
+        same = F.coalesce(F.col("k.first_served") <= F.col("f.first_served"), F.col("f.first_served").isNull())
+        for d in dims:
+            same = same & F.col(f"k.{d}").eqNullSafe(F.col(f"f.{d}"))
+        write_batch(fresh.alias("f").join(known, same, "left_anti"), path, batch_id)
 
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
+def _catalog_of(rows: DataFrame, dims: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*dims).agg(F.min("first_arrival").alias("first_arrival"), F.min("first_served").alias("first_served"))
+
+
+def read_catalog(spark: SparkSession, path: str, dims: Sequence[str] = DIMS) -> DataFrame:
+    """The streamed catalog: each series once, with its least arrival and event time so far."""
+    return _catalog_of(read_batches(spark, path, CATALOG_SCHEMA), dims)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     from seriesfeed.sources.outbox import outbox_exists
 
@@ -190,7 +196,7 @@ def dense_points_to(counts_stream: DataFrame, catalog_path: str, path: str, chec
         spark = batch.sparkSession
         counts = batch.persist()
         hours = counts.select("bucket").distinct()
-        catalog = read_batches(spark, catalog_path, CATALOG_SCHEMA)
+        catalog = read_catalog(spark, catalog_path, dims)
         known = catalog.join(broadcast_hours(hours),
                              catalog["first_arrival"] < hours_after(hours["bucket"], lag_hours + 1))
         g, c = known.alias("g"), counts.alias("c")

@@ -68,6 +68,38 @@ def test_hourly_count_stream_resumes_without_repeats(spark, scratch):
     assert result == _expected(rows)
 
 
+def test_rows_stamped_before_their_hour_do_not_close_earlier_hours(spark, scratch):
+    # The second row carries an update time just before its serve hour; the third is still in time for its hour.
+    rows = [serve_row(1, "2024-01-01 00:30:00", 1, 1, updated="2024-01-01 01:00:00"),
+            serve_row(2, "2024-01-05 01:10:00", 1, 1, updated="2024-01-05 00:10:00"),
+            serve_row(3, "2024-01-01 00:40:00", 1, 1, updated="2024-01-05 00:50:00"),
+            serve_row(4, "2024-01-20 00:00:00", 1, 1, updated="2024-01-20 00:00:00")]
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for part in range(4):
+        _write_files(spark, rows, incoming, part, part + 1)
+        st.to_table(st.hourly_count_stream(st.read_serve_stream(spark, incoming, 1)), out, ck)
+    result = {(r["bucket"], r["institution_id"], r["display_id"]): r["n"] for r in spark.read.parquet(out).collect()}
+    assert result == _expected(rows) and result[dt.datetime(2024, 1, 1), 1, 1] == 2
+
+
+def test_catalog_corrects_the_first_serve_and_dense_points_match_brute_force(spark, scratch):
+    rows = _rows() + [serve_row(900, "2023-12-30 00:00:00", 1, 1, updated="2024-01-09 00:00:00")]
+    incoming, catalog, out = (os.path.join(scratch, x) for x in ("incoming", "catalog", "out"))
+    os.makedirs(incoming)
+    _write_files(spark, rows, incoming, 0, 4)
+    for _ in range(2):
+        st.series_catalog_to(st.read_serve_stream(spark, incoming, 1), catalog, os.path.join(scratch, "ck1"))
+    found = {(r["institution_id"], r["display_id"]): (r["first_arrival"], r["first_served"]) for r in st.read_catalog(spark, catalog).collect()}
+    series = {(r[4], r[7]) for r in rows}
+    assert found == {s: (min(r[3] for r in rows if (r[4], r[7]) == s), min(r[1] for r in rows if (r[4], r[7]) == s)) for s in series}
+    st.dense_points_to(st.hourly_count_stream(st.read_serve_stream(spark, incoming, 1)), catalog, out, os.path.join(scratch, "ck2"))
+    counts = _expected(rows)
+    points = {(r["bucket"], r["institution_id"], r["display_id"]): r["value"] for r in st.read_batches(spark, out, st.DENSE_SCHEMA).collect()}
+    assert points == {(h, *s): counts.get((h, *s), 0) for h in {k[0] for k in counts} for s in series if found[s][0] < h + dt.timedelta(hours=97)}
+
+
 def test_late_rows_and_first_arrivals(spark, scratch):
     rows = _rows() + [serve_row(5, "2024-01-01 05:00:00", 1, 1, updated="2024-03-01 00:00:00")]
     incoming = os.path.join(scratch, "incoming")
