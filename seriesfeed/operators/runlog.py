@@ -77,14 +77,15 @@ def real_windows(ledger: DataFrame) -> DataFrame:
                         & (F.col("from_ts") < F.col("to_ts")))
 
 
-def window_hours(windows: DataFrame, span_start: dt.datetime, span_end: dt.datetime) -> DataFrame:
-    """One row per (run, hour) the run's window overlaps, limited to the span.
-
-    Each run yields at most the span's hours, so the output is bounded by runs x span hours.
-    """
+def window_hours(windows: DataFrame, span_start: dt.datetime | None = None,
+                 span_end: dt.datetime | None = None) -> DataFrame:
+    """One row per (run, hour) the run's window overlaps, limited to the span, if one is given."""
     last = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("to_ts"))
-    lo = F.greatest(hour_bucket("from_ts"), ntz(span_start))
-    hi = F.least(hour_bucket(last), ntz(span_end - dt.timedelta(hours=1)))
+    lo, hi = hour_bucket("from_ts"), hour_bucket(last)
+    if span_start is not None:
+        lo = F.greatest(lo, ntz(span_start))
+    if span_end is not None:
+        hi = F.least(hi, ntz(span_end - dt.timedelta(hours=1)))
     return (windows.where(lo <= hi)
             .select("*", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("bucket")))
 
@@ -105,13 +106,13 @@ def next_window(ledger: DataFrame, now: dt.datetime, lag_hours: int = 96, lookba
     """The next run's window: resume at the last real run's end (rounded up to an hour) and stop
     at the start of the hour of ``now - lag``; without a pointer, start ``lookback_days`` earlier.
 
-    Dry runs never move the pointer; runs that end after the cutoff are ignored. One row, or none
+    ``ledger`` holds the runs known so far. Dry runs use up a number but never move the pointer, and
+    another lag changes neither the number nor the start, so no hour is sent twice. One row, or none
     when the window would be empty or inverted.
     """
     cutoff = (now - dt.timedelta(hours=lag_hours)).replace(minute=0, second=0, microsecond=0)
     e = ntz(cutoff)
-    known = ledger.where(F.col("to_ts") <= e)
-    agg = known.agg(
+    agg = ledger.agg(
         F.max(F.when(~F.col("dry_run"), F.col("to_ts"))).alias("_last"),
         F.max("run_id").alias("_max_id"))
     start = F.coalesce(ceil_hour("_last"), ntz(cutoff - dt.timedelta(days=lookback_days)))

@@ -31,9 +31,6 @@ from seriesfeed.operators.filters import after_year
 MAX_BROADCAST_HOURS = 1 << 20
 
 
-def with_bucket(df: DataFrame, ts_col: str = "served_ts", name: str = "bucket") -> DataFrame:
-    return df.withColumn(name, hour_bucket(ts_col))
-
 
 def hour_spine(rows: DataFrame, ts_col: str = "served_ts") -> DataFrame:
     """Distinct hour starts of the rows that have an event time (the observed hour axis)."""
@@ -117,20 +114,3 @@ def dense_grid(spine: DataFrame, series: DataFrame, counts: DataFrame, dims: Seq
         "bucket", *dims,
         F.coalesce(F.try_element_at("_hours", F.col("bucket")), F.lit(0)).cast("long").alias(value_name),
         *carry)
-
-
-def zero_grid(spine: DataFrame, series: DataFrame, spine_bound: int | None = None) -> DataFrame:
-    """Every hour x series with value 0 (the grid before counts are filled in)."""
-    return series.crossJoin(broadcast_hours(spine, spine_bound)).withColumn("value", F.lit(0).cast("long"))
-
-
-def fill_counts(grid: DataFrame, counts: DataFrame, dims: Sequence[str], null_safe: bool = False,
-                count_name: str = "n") -> DataFrame:
-    """Takes the count of each matching (hour, series) into a zero grid; other rows keep 0."""
-    keys = ["bucket", *dims]
-    g = grid.alias("g")
-    c = counts.alias("c")
-    cond = _keys_match(g, c, keys, null_safe)
-    return g.join(c, cond, "left").select(
-        *[F.col(f"g.{k}").alias(k) for k in keys],
-        F.coalesce(F.col(f"c.{count_name}"), F.col("g.value")).cast("long").alias("value"))

@@ -21,7 +21,7 @@ from seriesfeed.plans.grid_jobs import (
     CATALOG_CTE, DIM_LIST, ORDER_SQL, STANDARD_NAME_SQL, STANDARD_RECORD_SQL, exact_grid_sql,
 )
 from seriesfeed.plans.points import load_spec
-from seriesfeed.plans.state_jobs import PARSED_RUN_LOG_SQL, run_log_ledger
+from seriesfeed.plans.state_jobs import PARSED_RUN_LOG_SQL, known_runs, run_log_ledger
 from seriesfeed.session import new_work_dir
 from seriesfeed.sources import delivery
 from seriesfeed.sources.files import snapshot_table
@@ -36,7 +36,7 @@ BACKFILL_RUNS = 29
 
 def _history(spark, data_dir) -> DataFrame:
     """The run store's records as typed ledger rows (the feed's history before this state folder)."""
-    return run_log_ledger(read_table(spark, data_dir, "run_log")).select(*LEDGER_COLUMNS)
+    return known_runs(run_log_ledger(read_table(spark, data_dir, "run_log"))).select(*LEDGER_COLUMNS)
 
 
 # --- incremental_ship -------------------------------------------------------------------------

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesfeed.functions.times import from_epoch_seconds, hour_bucket
+from seriesfeed.functions.times import from_epoch_seconds, hour_bucket, ntz
 from seriesfeed.operators import queue as q
 from seriesfeed.operators import runlog
 from seriesfeed.operators.series import broadcast_hours
@@ -18,6 +18,8 @@ from seriesfeed.sources.tables import read_table, spread_thin_scan
 from seriesfeed.spec import DIMS
 
 NEXT_WINDOW_NOW = dt.datetime(2024, 2, 14, 9, 5, 7)
+# The run store also holds later runs; those known at that time end by this hour.
+KNOWN_UNTIL = dt.datetime(2024, 2, 10, 9)
 
 
 def _ts_sql(c: str) -> str:
@@ -123,10 +125,15 @@ FROM a WHERE coalesce(CASE WHEN date_trunc('hour', last_to) = last_to THEN last_
                       TIMESTAMP '2024-02-05 09:00:00') < TIMESTAMP '2024-02-10 09:00:00'"""
 
 
+def known_runs(ledger: DataFrame, until: dt.datetime = KNOWN_UNTIL) -> DataFrame:
+    """Runs recorded by a moment of the history: those whose window ends by ``until``."""
+    return ledger.where(F.col("to_ts") <= ntz(until))
+
+
 def next_window(spark: SparkSession, data_dir: str, now: dt.datetime = NEXT_WINDOW_NOW,
                 lag_hours: int = 96, lookback_days: int = 5) -> DataFrame:
-    """The next run's window from the run records."""
-    ledger = run_log_ledger(_run_log(spark, data_dir))
+    """The next run's window from the run records known at ``now``."""
+    ledger = known_runs(run_log_ledger(_run_log(spark, data_dir)))
     return runlog.next_window(ledger, now, lag_hours, lookback_days)
 
 
@@ -144,21 +151,20 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each real run said it sent against what the facts now hold for its window.
 
     Each window is expanded to its hours (a table of runs x hours, bounded by the run history,
-    not by the facts) and joined to the facts on the hour, then the exact bounds are applied.
-    The facts are never shuffled when the run-hours table is small enough to broadcast.
+    not by the facts). The facts of the least start to the greatest end meet them on the hour, the
+    exact bounds are applied, and counts per run leave each task.
     """
     ledger = run_log_ledger(_run_log(spark, data_dir))
     windows = runlog.real_windows(ledger).select("run_id", "from_ts", "to_ts",
                                                  F.col("total_value").alias("recorded"))
-    run_hours = runlog.window_hours(windows.withColumn("dry_run", F.lit(False)),
-                                    dt.datetime(1900, 1, 1), dt.datetime(2200, 1, 1)).drop("dry_run")
-    facts = read_table(spark, data_dir, "offer_serves", ["serve_id", "served_ts"]).where(
-        F.col("served_ts").isNotNull()).withColumn("bucket", hour_bucket("served_ts"))
-    per_second = facts.groupBy("bucket", "served_ts").agg(F.count("serve_id").alias("n"))
-    hours = broadcast_hours(run_hours)
-    matched = (per_second.join(hours, "bucket")
+    first, last = windows.agg(F.min("from_ts"), F.max("to_ts")).first()
+    facts = read_table(spark, data_dir, "offer_serves", ["serve_id", "served_ts"])
+    if first is not None:
+        facts = facts.where((F.col("served_ts") >= ntz(first)) & (F.col("served_ts") < ntz(last)))
+    hours = broadcast_hours(runlog.window_hours(windows).select("run_id", "from_ts", "to_ts", "bucket"))
+    matched = (facts.withColumn("bucket", hour_bucket("served_ts")).join(hours, "bucket")
                .where((F.col("served_ts") >= F.col("from_ts")) & (F.col("served_ts") < F.col("to_ts")))
-               .groupBy("run_id").agg(F.sum("n").alias("recomputed")))
+               .groupBy("run_id").agg(F.count("serve_id").alias("recomputed")))
     return (windows.join(matched, "run_id", "left")
             .select("run_id", "recorded", F.coalesce("recomputed", F.lit(0)).cast("long").alias("recomputed"))
             .withColumn("diff", F.col("recomputed") - F.col("recorded")))
@@ -295,10 +301,13 @@ def shipped_vs_current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         std.select("queue_name", "seq", "name", "epoch", F.col("value").alias("shipped"),
                    from_epoch_seconds("epoch").alias("bucket"), oks.alias("_ok"), *cols),
         f"{new_work_dir(spark, 'shipped_vs_current_counts')}/records")
+    first, last = records.agg(F.min("bucket"), F.max("bucket")).first()
     facts = read_table(spark, data_dir, "offer_serves", ["serve_id", "served_ts", *DIMS]).where(
         F.col("served_ts").isNotNull())
-    # Only the staged hours are counted: a semi-join on them first (adaptive execution broadcasts
-    # the staged hours when they turn out small, which they are: runs cover days, not years).
+    if first is not None:  # the scan skips what lies outside the staged span
+        facts = facts.where((F.col("served_ts") >= ntz(first)) & (F.col("served_ts") < ntz(last + dt.timedelta(hours=1))))
+    # Of that span, only the staged hours are counted: a semi-join on them first (adaptive execution
+    # broadcasts the staged hours when they turn out small).
     hours = records.select("bucket").distinct()
     facts = facts.withColumn("bucket", hour_bucket("served_ts")).join(hours, "bucket", "left_semi")
     counts = facts.groupBy("bucket", *DIMS).agg(F.count("serve_id").alias("n"))
@@ -373,7 +382,8 @@ def receipt_consistency(spark: SparkSession, data_dir: str, batch_size: int = 10
     sizes = queue_sizes(_queue(spark, data_dir), batch_size)
     receipts = read_table(spark, data_dir, "post_receipts")
     j = receipts.join(sizes, "queue_name", "left")
-    exp = F.least(F.lit(batch_size).cast("long"), F.col("n_records") - batch_size * F.col("batch_no"))
+    exp = F.when(F.col("n_records").isNotNull(),
+                 F.least(F.lit(batch_size).cast("long"), F.col("n_records") - batch_size * F.col("batch_no")))
     problem = (F.when(F.col("n_records").isNull(), F.lit("no_queue"))
                .when((F.col("batch_no") < 0) | (exp <= 0), F.lit("no_batch"))
                .when(F.col("n_points") != exp, F.lit("size")))

@@ -42,8 +42,3 @@ def read_csv(spark, path: str, schema: str, timestamp_format: str = "yyyy-MM-dd
             .option("nullValue", "")
             .option("mode", "FAILFAST")
             .csv(path))
-
-
-def row_count_or_zero(df: DataFrame) -> DataFrame:
-    """One-row frame with the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("n"))

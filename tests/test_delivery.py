@@ -150,3 +150,55 @@ def test_posted_bodies_are_the_batch_bodies_in_order(spark, sf_tiny, scratch):
     for r in receipts:
         with open(os.path.join(spool, f"post-0-{r['batch_id']:09d}.json")) as f:
             assert (r["n_points"], f.read()) == expected[r["batch_id"]]
+
+
+def test_nothing_is_posted_after_a_failure_in_an_earlier_range(spark, scratch):
+    t = FlakyTransport(os.path.join(scratch, "posts"), failing={3})
+    receipts = delivery.ship_records(_records(spark, 40), t, os.path.join(scratch, "receipts"), retries=0, range_batches=2)
+    assert sorted((r["batch_id"], r["status"]) for r in receipts.collect()) == [(0, 200), (1, 200), (2, 200), (3, 503)]
+
+
+def test_stopped_run_is_resent_after_a_dry_run_of_the_same_number(spark, scratch):
+    spec = DEFAULT_SPEC.__class__(batch_size=4, lookback_days=2)
+    facts, state, now = _facts(spark), os.path.join(scratch, "state"), dt.datetime(2024, 1, 19, 11, 5, 7)
+    try:
+        inc.incremental_run(spark, facts, spec, state, now, FlakyTransport(os.path.join(scratch, "a"), failing={1}), retries=0)
+    except inc.DeliveryStopped:
+        pass
+    inc.dry_run(spark, facts, spec, state, now)
+    inc.incremental_run(spark, facts, spec, state, now + dt.timedelta(days=1), FlakyTransport(os.path.join(scratch, "b")))
+    posted = sorted(os.listdir(os.path.join(scratch, "b")), key=lambda x: int(x.rsplit("-", 1)[1][:-5]))
+    assert posted[0].startswith("run0000001-0-000000001")
+    runs = ledger.read_ledger(spark, os.path.join(state, "ledger")).where("NOT dry_run").orderBy("run_id").collect()
+    assert [r["run_id"] for r in runs] == [1, 2] and runs[0]["to_ts"] == runs[1]["from_ts"]
+
+
+def test_every_new_batch_is_posted_after_a_change_of_lag(spark, scratch):
+    facts, state, now = _facts(spark), os.path.join(scratch, "state"), dt.datetime(2024, 1, 19, 11, 5, 7)
+    for lag, batches in ((96, None), (120, 0), (48, None)):
+        spec = DEFAULT_SPEC.__class__(batch_size=4, lookback_days=2, lag_hours=lag)
+        posts = os.path.join(scratch, f"lag{lag}")
+        bodies = inc.incremental_run(spark, facts, spec, state, now, FlakyTransport(posts)).count()
+        assert bodies == (len(os.listdir(posts)) if os.path.isdir(posts) else 0)
+        assert (bodies == 0) == (batches == 0)
+
+
+def test_back_fill_follows_the_ledger_and_bears_an_empty_span(spark, scratch):
+    facts, state = _facts(spark), os.path.join(scratch, "state")
+    inc.backfill(spark, facts, DEFAULT_SPEC, state, dt.datetime(2024, 1, 10), runs=1)
+    totals = spark.createDataFrame([(0, 0)], "n_points long, total_value long")
+    moved = ledger.ledger_row(totals, 2, dt.datetime(2024, 1, 11), dt.datetime(2024, 1, 14), False, 0.0)
+    ledger.append_ledger(moved, os.path.join(state, "ledger"))
+    points = inc.backfill(spark, facts, DEFAULT_SPEC, state, dt.datetime(2024, 1, 10), runs=3)
+    assert points.where("run_no = 3").agg(F.min("bucket")).first()[0] == dt.datetime(2024, 1, 14, 1)
+    assert inc.backfill(spark, facts, DEFAULT_SPEC, os.path.join(scratch, "none"), dt.datetime(2030, 1, 1), runs=2).count() == 0
+
+
+def test_receipt_of_an_unknown_queue_expects_nothing(spark, scratch):
+    from seriesfeed.plans.state_jobs import receipt_consistency
+
+    spark.createDataFrame([("queue:1", 0, "{}")], "queue_name string, seq long, record string").write.parquet(f"{scratch}/metric_queue.parquet")
+    (spark.createDataFrame([("queue:9", 0, 5, 200, 1)], "queue_name string, batch_no long, n_points long, status int, elapsed_ms long")
+     .withColumn("posted_ts", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")).write.parquet(f"{scratch}/post_receipts.parquet"))
+    row = receipt_consistency(spark, scratch).first()
+    assert (row["problem"], row["expected"]) == ("no_queue", None)

@@ -42,10 +42,12 @@ def test_empty_ledger_looks_back(spark):
     assert (row["run_id"], row["from_ts"], row["to_ts"]) == (1, dt.datetime(2024, 1, 10, 11), dt.datetime(2024, 1, 15, 11))
 
 
-def test_runs_ending_after_the_cutoff_are_not_pointers(spark):
+def test_another_lag_changes_neither_start_nor_number(spark):
     log = _log(spark, [("run-0000001", "2024-01-09 11:00:00", "2024-01-15 11:00:00", "1", "1", "False", "1", None)])
-    row = runlog.next_window(run_log_ledger(log), dt.datetime(2024, 1, 19, 11, 5, 7), lag_hours=145).collect()[0]
-    assert (row["run_id"], row["from_ts"], row["to_ts"]) == (1, dt.datetime(2024, 1, 8, 10), dt.datetime(2024, 1, 13, 10))
+    now = dt.datetime(2024, 1, 19, 11, 5, 7)
+    assert runlog.next_window(run_log_ledger(log), now, lag_hours=145).count() == 0
+    row = runlog.next_window(run_log_ledger(log), now, lag_hours=48).collect()[0]
+    assert (row["run_id"], row["from_ts"], row["to_ts"]) == (2, dt.datetime(2024, 1, 15, 11), dt.datetime(2024, 1, 17, 11))
 
 
 def test_inverted_window_gives_no_row(spark):
