@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seriesfeed.llm.samples import labelled_sample
 from seriesfeed.llm.words import split_words, text_slices, word_hashes
@@ -31,14 +32,16 @@ def _features(words: pa.Array) -> np.ndarray:
     return np.stack([word_hashes(plain), word_hashes(stems)], axis=1)
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each document uses each word and stem, one row for each."""
     for rows, texts in text_slices(batches):
         words = split_words(texts)
         hashes = _features(words.distinct).view(np.int64)
         found = [np.unique(hashes[words.index[a:b]], return_counts=True) for a, b in zip(words.starts, words.starts[1:])]
+        doc = np.repeat(np.arange(len(found)), [len(x) for x, _ in found])
         yield pa.RecordBatch.from_arrays(
-            [rows.column("label").cast(pa.int32()), pa.array([x for x, _ in found], pa.list_(pa.int64())), pa.array([x for _, x in found], pa.list_(pa.int64()))],
-            ["label", "words", "counts"],
+            [rows.column("doc_id").take(pa.array(doc)), pa.array(np.concatenate([x for x, _ in found])), pa.array(np.concatenate([x for _, x in found]))],
+            ["doc_id", "word", "count"],
         )
 
 
@@ -103,22 +106,26 @@ def _fit(grades: np.ndarray, doc: np.ndarray, word: np.ndarray, value: np.ndarra
     return weights / spread, thresholds
 
 
-def fit_severity(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> SeverityModel:
+def fit_severity(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, penalty: float = 0.006) -> SeverityModel:
     """Learn from at most about max_rows labelled documents; `labels` has `doc_id` and `toxic` (0 or 1).
 
-    Words that fewer than three or more than half of them use are left out. Without labels, no text is toxic."""
-    rows = labelled_sample(documents, labels, "toxic", max_rows).mapInArrow(_examples, "label int, words array<long>, counts array<long>").toArrow().combine_chunks()
-    toxic = rows.column("label").to_numpy()
-    lists = rows.column("words").combine_chunks()
-    doc = np.repeat(np.arange(len(toxic)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    hashes, word, uses = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True, return_counts=True)
-    count = rows.column("counts").combine_chunks().flatten().to_numpy()
-    common = (uses >= 3) & (uses <= max(3, len(toxic) // 2))
-    if not common.any() or not toxic.any():
+    A word whose mean use is below the penalty can't get a weight, so Spark leaves it out before the
+    driver sees any; words in fewer than three or more than half of the documents are left out too.
+    Without labels, no text is toxic."""
+    sample = labelled_sample(documents, labels, "toxic", max_rows)
+    known = sample.select("doc_id", "label").toArrow()
+    ids, place = np.unique(known.column("doc_id").to_numpy(), return_index=True)
+    toxic = known.column("label").to_numpy()[place].astype(np.int64)
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    entries = sample.select("doc_id", "text").mapInArrow(_entries, f"doc_id {kind}, word long, count long")
+    common = entries.groupBy("word").agg(F.count("*").alias("texts"), F.sum(F.log2(F.col("count") + 1)).alias("uses"))
+    common = common.where((F.col("uses") > penalty * len(ids)) & F.col("texts").between(3, max(3, len(ids) // 2))).select("word")
+    rows = entries.join(common, "word").toArrow() if toxic.any() else None
+    if not rows:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([30.0]))
-    entry = common[word]
-    doc, word, count = doc[entry], (np.cumsum(common) - 1)[word[entry]], count[entry]
-    return train(severity_grades(toxic, doc, word, count), doc, word, count, hashes[common])
+    doc, count = np.searchsorted(ids, rows.column("doc_id").to_numpy()), rows.column("count").to_numpy()
+    hashes, word = np.unique(rows.column("word").to_numpy().view(np.uint64), return_inverse=True)
+    return train(severity_grades(toxic, doc, word, count), doc, word, count, hashes, penalty)
 
 
 def grade_toxicity(documents: DataFrame, model: SeverityModel, least: float = 0.5) -> DataFrame:
