@@ -157,9 +157,13 @@ GROUP BY ALL"""
 
 
 def dedup_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts per series after keeping only each serve's latest version."""
+    """Hourly counts per series after keeping only each serve's latest version.
+
+    Only serves with some version in the window can count, so only their versions are compared."""
     cols = ["serve_id", "served_ts", "updated_ts", *DIMS]
-    latest = audit.latest_versions(_facts(spark, data_dir, cols), "serve_id", "updated_ts", cols)
+    facts = _facts(spark, data_dir, cols)
+    seen = facts.where(time_window("served_ts", *REPORT_WINDOW)).select("serve_id").distinct()
+    latest = audit.latest_versions(facts.join(seen, "serve_id", "left_semi"), "serve_id", "updated_ts", cols)
     window = latest.where(time_window("served_ts", *REPORT_WINDOW))
     return ops.hourly_counts(window, DIMS)
 

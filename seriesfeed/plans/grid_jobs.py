@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seriesfeed.functions.encode import composite_key, encode_points
 from seriesfeed.functions.times import format_time
 from seriesfeed.operators import series as ops
-from seriesfeed.operators.filters import date_range
+from seriesfeed.operators.filters import date_range, time_window
 from seriesfeed.plans import points as pts
 from seriesfeed.session import new_work_dir
 from seriesfeed.sources.files import snapshot_table
@@ -206,20 +206,34 @@ WHERE r.value IS DISTINCT FROM p.value
 
 
 def profile_point_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points where the reference profile and the hour-aligned NULL-safe profile differ."""
+    """Points where the reference profile and the hour-aligned NULL-safe profile differ.
+
+    Both profiles' counts come from one scan. In an hour that both cover, only series with serves can
+    differ, so the dense grid is built for the hours of a single profile alone."""
     facts = _facts(spark, data_dir)
-    catalog = ops.series_catalog(facts, DIMS)
-    ref = pts.reference_grid(facts, DEFAULT_SPEC, *REPORT_DATES, catalog=catalog).alias("r")
-    pipe = pts.pipeline_grid(facts, DEFAULT_SPEC, *REPORT_WINDOW, catalog=catalog).alias("p")
-    keys = ["bucket", *DIMS]
-    cond = None
-    for k in keys:
-        c = F.col(f"r.{k}").eqNullSafe(F.col(f"p.{k}"))
-        cond = c if cond is None else cond & c
-    joined = ref.join(pipe, cond, "full_outer")
-    return (joined.where(~F.col("r.value").eqNullSafe(F.col("p.value")))
-            .select(*[F.coalesce(F.col(f"r.{k}"), F.col(f"p.{k}")).alias(k) for k in keys],
-                    F.col("r.value").alias("ref_value"), F.col("p.value").alias("pipe_value")))
+    work = new_work_dir(spark, "profile_point_diff")
+    by_date, by_time = date_range("served_date", *REPORT_DATES), time_window("served_ts", *REPORT_WINDOW)
+    known, complete = F.col("serve_id").isNotNull(), F.lit(True)
+    for d in DIMS:
+        complete &= F.col(d).isNotNull()
+    counts = snapshot_table(
+        facts.where((by_date | by_time) & F.col("served_ts").isNotNull())
+        .groupBy(ops.hour_bucket("served_ts").alias("bucket"), *DIMS)
+        .agg(F.count_if(by_date & known & complete).alias("ref_value"), F.count_if(by_time & known).alias("pipe_value"),
+             F.bool_or(F.coalesce(by_date, F.lit(False))).alias("in_ref"), F.bool_or(by_time).alias("in_pipe")),
+        f"{work}/counts")
+    catalog = snapshot_table(ops.series_catalog(facts, DIMS), f"{work}/catalog")
+    hours = snapshot_table(counts.groupBy("bucket").agg(F.bool_or("in_ref").alias("in_ref"), F.bool_or("in_pipe").alias("in_pipe")),
+                           f"{work}/hours")
+    shared = counts.drop("in_ref", "in_pipe").where("ref_value <> pipe_value").join(hours.where("in_ref AND in_pipe").select("bucket"), "bucket")
+    same_series = [shared[d].eqNullSafe(catalog[d]) for d in DIMS]
+    columns = ["bucket", *DIMS, "ref_value", "pipe_value"]
+    parts = [shared.join(catalog, same_series, "left_semi").select(*columns)]
+    for own, other, covers in (("ref_value", "pipe_value", "in_ref AND NOT in_pipe"), ("pipe_value", "ref_value", "in_pipe AND NOT in_ref")):
+        axis = hours.where(covers).select("bucket")
+        grid = ops.dense_grid(axis, catalog, counts.join(axis, "bucket", "left_semi"), DIMS, count_name=own, value_name=own)
+        parts.append(grid.withColumn(other, F.lit(None).cast("long")).select(*columns))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 # --- series_join_keys -------------------------------------------------------------------------
@@ -282,26 +296,30 @@ def grid_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- spec_metric_points -----------------------------------------------------------------------
-def spec_points(facts: DataFrame, spec: MetricSpec, start, end) -> DataFrame:
-    """Pipeline-profile points of one metric definition, named with its own labels and tags."""
-    grid = pts.pipeline_grid(facts, spec, start, end)
-    enc = encode_points(grid, spec)
-    return enc.select(F.lit(spec.spec_id).cast("long").alias("spec_id"), "bucket", "name",
-                      "value", "epoch", "record")
-
-
 def spec_metric_points(spark: SparkSession, data_dir: str, start=REPORT_WINDOW[0],
                        end=REPORT_WINDOW[1]) -> DataFrame:
-    """Dense hourly points for every active metric definition, each with its own naming."""
-    specs = read_table(spark, data_dir, "metric_specs").where(F.col("active")).orderBy("spec_id").collect()
-    facts = read_table(spark, data_dir, "offer_serves")
-    frames = [spec_points(facts, MetricSpec.from_row(row), start, end) for row in specs]
-    if not frames:
+    """Dense hourly points for every active metric definition, each with its own naming.
+
+    The facts are read once for the series and once for the counts, over the columns of all
+    definitions together; each definition then sums up its own columns from those stored tables."""
+    rows = read_table(spark, data_dir, "metric_specs").where(F.col("active")).orderBy("spec_id").collect()
+    specs = [MetricSpec.from_row(row) for row in rows]
+    if not specs:
         return spark.createDataFrame([], "spec_id bigint, bucket timestamp_ntz, name string, value bigint, "
                                          "epoch bigint, record string")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    facts = read_table(spark, data_dir, "offer_serves")
+    columns = list(dict.fromkeys(c for spec in specs for c in spec.columns))
+    work = new_work_dir(spark, "spec_metric_points")
+    series = snapshot_table(ops.series_catalog(facts, columns), f"{work}/series")
+    counts = snapshot_table(ops.hourly_counts(facts.where(time_window("served_ts", start, end)), columns), f"{work}/counts")
+    hours = counts.select("bucket").distinct()
+    out = None
+    for spec in specs:
+        own = counts.groupBy("bucket", *spec.dims).agg(F.sum("n").alias("n"))
+        grid = ops.dense_grid(hours, series.select(*spec.dims).distinct(), own, spec.dims, spine_bound=ops.window_hours(start, end))
+        points = encode_points(grid, spec).select(F.lit(spec.spec_id).cast("long").alias("spec_id"), "bucket", "name",
+                                                  "value", "epoch", "record")
+        out = points if out is None else out.unionByName(points)
     return out
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from seriesfeed.plans import batch_jobs, delivery_jobs, fact_jobs, grid_jobs, state_jobs
+from seriesfeed.plans import accuracy_jobs, batch_jobs, delivery_jobs, fact_jobs, grid_jobs, state_jobs, upkeep_jobs
 from tests.conftest import data_root
 from tests.oracle import assert_matches, duck_connection
 
@@ -51,6 +51,9 @@ CASES = [
     (fact_jobs.approx_distinct_serves_hourly, fact_jobs.APPROX_DISTINCT_SERVES_HOURLY_SQL),
     (fact_jobs.approx_series_count_daily, fact_jobs.APPROX_SERIES_COUNT_DAILY_SQL),
     (fact_jobs.lag_quantiles_approx, fact_jobs.LAG_QUANTILES_APPROX_SQL),
+    (accuracy_jobs.metric_accuracy_daily, accuracy_jobs.METRIC_ACCURACY_DAILY_SQL),
+    (accuracy_jobs.dimension_set_costs, accuracy_jobs.DIMENSION_SET_COSTS_SQL),
+    (upkeep_jobs.hourly_counts_upkeep, upkeep_jobs.HOURLY_COUNTS_UPKEEP_SQL),
     (state_jobs.run_ledger_parse, state_jobs.RUN_LEDGER_PARSE_SQL),
     (state_jobs.run_log_audit, state_jobs.RUN_LOG_AUDIT_SQL),
     (state_jobs.run_coverage_hours, state_jobs.RUN_COVERAGE_HOURS_SQL),
@@ -76,6 +79,8 @@ CASES = [
 # latest update time, where any one of them is a right answer.)
 ODD_CASES = {grid_jobs.hourly_metric_points, grid_jobs.hourly_points_exact_window, grid_jobs.profile_point_diff,
              batch_jobs.point_batches, batch_jobs.batch_bodies, fact_jobs.duplicate_serves, fact_jobs.series_activity,
+             fact_jobs.dedup_hourly_counts, grid_jobs.spec_metric_points, accuracy_jobs.metric_accuracy_daily,
+             accuracy_jobs.dimension_set_costs, upkeep_jobs.hourly_counts_upkeep,
              state_jobs.run_ledger_parse, state_jobs.run_log_audit, state_jobs.next_window,
              state_jobs.queue_record_parse, state_jobs.delivery_status_summary, state_jobs.receipt_consistency,
              state_jobs.metric_spec_check, delivery_jobs.incremental_ship, delivery_jobs.replay_outbox}
