@@ -65,11 +65,11 @@ def assign_batches(points: DataFrame, keys: Sequence[str], size: int = 1000) ->
     return with_positions(points, keys).withColumn("batch_id", F.floor(F.col("position") / size).cast("long"))
 
 
-def assign_lane_batches(points: DataFrame, keys: Sequence[str], lane_key: str, lanes: int,
+def assign_lane_batches(points: DataFrame, keys: Sequence[str], lane_key: str | Column, lanes: int,
                         size: int = 1000) -> DataFrame:
     """Fixes every series to one of ``lanes`` lanes by hashing ``lane_key``, then numbers and
     batches the points of each lane separately, in time order within the lane."""
-    laned = points.withColumn("lane", F.pmod(F.xxhash64(F.col(lane_key)), F.lit(lanes)).cast("int"))
+    laned = points.withColumn("lane", F.pmod(F.xxhash64(lane_key), F.lit(lanes)).cast("int"))
     ranked = with_positions(laned, ["lane", *keys], name="_global")
     first = ranked.groupBy("lane").agg(F.min("_global").alias("_lane_start"))
     # One row per lane: bounded by ``lanes``.

@@ -9,16 +9,19 @@ forwarder or a test can inspect exactly what would reach the metrics service. Pa
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesfeed.functions.times import ntz
 from seriesfeed.operators import ordering as order
 from seriesfeed.operators import queue as q
 from seriesfeed.plans import incremental as inc
 from seriesfeed.plans.batch_jobs import window_records
 from seriesfeed.plans.grid_jobs import (
-    CATALOG_CTE, DIM_LIST, ORDER_SQL, STANDARD_NAME_SQL, STANDARD_RECORD_SQL, exact_grid_sql,
+    ACTIVE_SPECS, CATALOG_CTE, DIM_LIST, ORDER_SQL, STANDARD_NAME_SQL, STANDARD_RECORD_SQL, exact_grid_sql,
+    spec_points_sql,
 )
 from seriesfeed.plans.points import load_spec
 from seriesfeed.plans.state_jobs import PARSED_RUN_LOG_SQL, known_runs, run_log_ledger
@@ -28,6 +31,7 @@ from seriesfeed.sources.files import snapshot_table
 from seriesfeed.sources.ledger import LEDGER_COLUMNS
 from seriesfeed.sources.tables import read_table
 from seriesfeed.sources.transport import SpoolTransport
+from seriesfeed.spec import MetricSpec
 
 SHIP_NOW = dt.datetime(2024, 2, 14, 9, 5, 7)
 BACKFILL_START = dt.datetime(2024, 2, 1)
@@ -73,6 +77,32 @@ def incremental_ship(spark: SparkSession, data_dir: str, now: dt.datetime = SHIP
                                history=_history(spark, data_dir))
 
 
+# --- all_metrics_daily_run --------------------------------------------------------------------
+DAILY_NOW = dt.datetime(2024, 2, 14, 11, 5, 7)
+_ARRIVED = "(SELECT * FROM offer_serves WHERE updated_ts <= TIMESTAMP '2024-02-14 11:05:07')"
+# End of each active definition's day: its own lag before the run, on the hour.
+_DAY_ENDS = {1: dt.datetime(2024, 2, 10, 11), 2: dt.datetime(2024, 2, 10, 11), 3: dt.datetime(2024, 2, 11, 11)}
+# Lanes and batches are left out, since any spread of the series over lanes is right.
+ALL_METRICS_POINTS_SQL = "\nUNION ALL\n".join(
+    "SELECT spec_id, bucket, name, epoch, value FROM ("
+    + spec_points_sql(*s, facts=_ARRIVED, start=str(_DAY_ENDS[s[0]] - dt.timedelta(days=1)), end=str(_DAY_ENDS[s[0]])) + ")"
+    for s in ACTIVE_SPECS)
+
+
+def all_metrics_daily_run(spark: SparkSession, data_dir: str, now: dt.datetime = DAILY_NOW, lanes: int = 4) -> DataFrame:
+    """The daily run of every active metric definition; returns the points as they were delivered."""
+    rows = read_table(spark, data_dir, "metric_specs").where("active").orderBy("spec_id").collect()
+    specs = [replace(MetricSpec.from_row(row), lookback_days=1) for row in rows]
+    work = new_work_dir(spark, "all_metrics_daily_run")
+    sent = inc.run_all_metrics(spark, read_table(spark, data_dir, "offer_serves"), specs, f"{work}/state", now,
+                               SpoolTransport(f"{work}/spool"), lanes)
+    point = F.from_json("record", "name string, timestamp bigint, value bigint")
+    return sent.withColumn("point", point).select(
+        "spec_id", "lane", "batch_id",
+        F.timestamp_add("SECOND", F.col("point.timestamp"), ntz(dt.datetime(1970, 1, 1))).alias("bucket"),
+        "point.name", F.col("point.timestamp").alias("epoch"), "point.value")
+
+
 # --- dry_run_manifest -------------------------------------------------------------------------
 DRY_RUN_MANIFEST_SQL = f"""WITH {_SHIP_WINDOW_CTE}
 SELECT batch_id, n_points, CAST(octet_length(encode(body)) AS BIGINT) AS body_bytes, substr(body, 1, 300) AS head

@@ -323,8 +323,9 @@ def spec_metric_points(spark: SparkSession, data_dir: str, start=REPORT_WINDOW[0
     return out
 
 
-def spec_points_sql(spec_id: int, labels, columns, ver, what, tags: str) -> str:
-    """SQL of one definition's hour-aligned points over the sample window (DuckDB dialect)."""
+def spec_points_sql(spec_id: int, labels, columns, ver, what, tags: str, facts: str = "offer_serves",
+                    start: str = "2024-02-05 11:00:00", end: str = "2024-02-10 11:00:00") -> str:
+    """SQL of one definition's hour-aligned points over a window (DuckDB dialect)."""
     cols = ", ".join(columns)
     match = " AND ".join(f"c.{c} IS NOT DISTINCT FROM s.{c}" for c in columns)
     parts = [f"'ver={ver}'"] if ver is not None else []
@@ -334,9 +335,9 @@ def spec_points_sql(spec_id: int, labels, columns, ver, what, tags: str) -> str:
     return f"""SELECT CAST({spec_id} AS BIGINT) AS spec_id, bucket, name, value, epoch,
        CAST(json_object('name', name, 'timestamp', epoch, 'value', value, 'tags', json('{tags}')) AS VARCHAR) AS record
 FROM (
-  WITH win AS (SELECT date_trunc('hour', served_ts) AS bucket, * FROM offer_serves
-               WHERE served_ts >= TIMESTAMP '2024-02-05 11:00:00' AND served_ts < TIMESTAMP '2024-02-10 11:00:00'),
-  s AS (SELECT DISTINCT {cols} FROM offer_serves WHERE served_date >= DATE '2015-01-01'),
+  WITH win AS (SELECT date_trunc('hour', served_ts) AS bucket, * FROM {facts}
+               WHERE served_ts >= TIMESTAMP '{start}' AND served_ts < TIMESTAMP '{end}'),
+  s AS (SELECT DISTINCT {cols} FROM {facts} WHERE served_date >= DATE '2015-01-01'),
   c AS (SELECT bucket, {cols}, count(serve_id) AS n FROM win GROUP BY ALL),
   g AS (SELECT sp.bucket, s.*, CAST(coalesce(c.n, 0) AS BIGINT) AS value
         FROM (SELECT DISTINCT bucket FROM win) sp CROSS JOIN s

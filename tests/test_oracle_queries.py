@@ -79,7 +79,7 @@ CASES = [
 # latest update time, where any one of them is a right answer.)
 ODD_CASES = {grid_jobs.hourly_metric_points, grid_jobs.hourly_points_exact_window, grid_jobs.profile_point_diff,
              batch_jobs.point_batches, batch_jobs.batch_bodies, fact_jobs.duplicate_serves, fact_jobs.series_activity,
-             fact_jobs.dedup_hourly_counts, grid_jobs.spec_metric_points, accuracy_jobs.metric_accuracy_daily,
+             fact_jobs.dedup_hourly_counts, accuracy_jobs.metric_accuracy_daily,
              accuracy_jobs.dimension_set_costs, upkeep_jobs.hourly_counts_upkeep,
              state_jobs.run_ledger_parse, state_jobs.run_log_audit, state_jobs.next_window,
              state_jobs.queue_record_parse, state_jobs.delivery_status_summary, state_jobs.receipt_consistency,
