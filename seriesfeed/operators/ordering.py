@@ -8,6 +8,10 @@ upper bits, row index in the lower 33 bits), and a tiny table with one row per r
 the running offset. Only that table, whose size is the number of ranges, is windowed globally
 and broadcast. The order keys must be unique per row so that the order, and thus every
 position, is reproducible under task retries and any input partitioning.
+
+The points of a dense grid need no such sort: every hour has a point for every series, so a point's
+position follows from the rank of its hour and the rank of its series (``number_hours``,
+``number_series``).
 """
 
 from __future__ import annotations
@@ -60,31 +64,36 @@ def with_positions(points: DataFrame, keys: Sequence[str], name: str = "position
             .drop("_mid", "_range", "_local", "_offset"))
 
 
-def assign_batches(points: DataFrame, keys: Sequence[str], size: int = 1000) -> DataFrame:
-    """Positions plus ``batch_id = position div size``: consecutive, oldest first, never empty."""
-    return with_positions(points, keys).withColumn("batch_id", F.floor(F.col("position") / size).cast("long"))
-
+def number_series(series: DataFrame, dims: Sequence[str], lanes: int = 1) -> DataFrame:
+    """Fixes every series to one of ``lanes`` lanes by a hash of its dimensions and ranks it there.
 
-def assign_lane_batches(points: DataFrame, keys: Sequence[str], lane_key: str | Column, lanes: int,
-                        size: int = 1000) -> DataFrame:
-    """Fixes every series to one of ``lanes`` lanes by hashing ``lane_key``, then numbers and
-    batches the points of each lane separately, in time order within the lane."""
-    laned = points.withColumn("lane", F.pmod(F.xxhash64(lane_key), F.lit(lanes)).cast("int"))
-    ranked = with_positions(laned, ["lane", *keys], name="_global")
-    first = ranked.groupBy("lane").agg(F.min("_global").alias("_lane_start"))
+    Adds ``lane``, ``series_rank`` (from 0, in the order of ``dims``, NULLs last) and
+    ``lane_series``, the number of series in the lane.
+    """
+    laned = series.withColumn("lane", F.pmod(F.xxhash64(F.struct(*dims)), F.lit(lanes)).cast("int"))
+    ranked = with_positions(laned, ["lane", *dims], name="_global")
+    each = ranked.groupBy("lane").agg(F.min("_global").alias("_first"), F.count(F.lit(1)).alias("lane_series"))
     # One row per lane: bounded by ``lanes``.
-    out = ranked.join(F.broadcast(first), "lane")
-    return (out.withColumn("position", (F.col("_global") - F.col("_lane_start")).cast("long"))
-            .withColumn("batch_id", F.floor(F.col("position") / size).cast("long"))
-            .drop("_global", "_lane_start"))
+    return (ranked.join(F.broadcast(each), "lane")
+            .withColumn("series_rank", F.col("_global") - F.col("_first"))
+            .drop("_global", "_first"))
+
+
+def number_hours(spine: DataFrame) -> DataFrame:
+    """Adds ``hour_rank``, from 0, to an hour axis; its size is that of the window, not of the data."""
+    return spine.withColumn("hour_rank", F.row_number().over(Window.orderBy("bucket")) - 1)
+
+
+def assign_batches(positioned: DataFrame, size: int = 1000) -> DataFrame:
+    """Adds ``batch_id = position div size``: consecutive, oldest first, never empty."""
+    return positioned.withColumn("batch_id", F.floor(F.col("position") / size).cast("long"))
 
 
-def chunk_newest_first(points: DataFrame, keys: Sequence[str], size: int = 1000) -> DataFrame:
+def chunk_newest_first(positioned: DataFrame, size: int = 1000) -> DataFrame:
     """Chunks taken from the newest end: chunk 0 holds the newest ``size`` points; no empty chunk."""
-    ranked = with_positions(points, keys)
-    total = ranked.agg(F.count(F.lit(1)).alias("_total"))
+    total = positioned.agg(F.count(F.lit(1)).alias("_total"))
     back = F.col("_total") - 1 - F.col("position")
-    return (ranked.crossJoin(F.broadcast(total))
+    return (positioned.crossJoin(F.broadcast(total))
             .withColumn("chunk_id", F.floor(back / size).cast("long"))
             .drop("_total"))
 

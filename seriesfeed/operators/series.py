@@ -92,12 +92,14 @@ def _keys_match(left: DataFrame, right: DataFrame, dims: Sequence[str], null_saf
 
 def dense_grid(spine: DataFrame, series: DataFrame, counts: DataFrame, dims: Sequence[str],
                null_safe: bool = True, spine_bound: int | None = None,
-               count_name: str = "n", value_name: str = "value", carry: Sequence[str] = ()) -> DataFrame:
+               count_name: str = "n", value_name: str = "value", carry: Sequence[str] = (),
+               hour_carry: Sequence[str] = ()) -> DataFrame:
     """One row per hour of ``spine`` and series of ``series``, valued by ``counts`` or 0.
 
     ``null_safe=False`` reproduces plain-equality matching: a series with a NULL dimension never
     matches a count and always gets 0. Counts for series outside the catalog are dropped.
-    ``carry`` names further columns of ``series`` that every point of the series keeps.
+    ``carry`` names further columns of ``series`` that every point of the series keeps, and
+    ``hour_carry`` those of ``spine`` that every point of the hour keeps.
     """
     dims, carry = list(dims), list(carry)
     if not null_safe:
@@ -113,4 +115,4 @@ def dense_grid(spine: DataFrame, series: DataFrame, counts: DataFrame, dims: Seq
     return spread.crossJoin(axis).select(
         "bucket", *dims,
         F.coalesce(F.try_element_at("_hours", F.col("bucket")), F.lit(0)).cast("long").alias(value_name),
-        *carry)
+        *carry, *hour_carry)

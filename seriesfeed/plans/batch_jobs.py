@@ -19,8 +19,10 @@ from seriesfeed.plans.grid_jobs import (
     DIM_LIST, EXACT_GRID_CTE, ORDER_SQL, REPORT_WINDOW, STANDARD_NAME_SQL, STANDARD_RECORD_SQL,
     exact_window_points,
 )
+from seriesfeed.plans.points import numbered_grid
 from seriesfeed.session import new_work_dir
 from seriesfeed.sources import files, ledger, outbox
+from seriesfeed.sources.tables import read_table
 from seriesfeed.spec import DEFAULT_SPEC, DIMS
 
 ORDER_KEYS = ["bucket", *DIMS]
@@ -31,12 +33,15 @@ enc AS (SELECT *, CAST(epoch(bucket) AS BIGINT) AS epoch, {STANDARD_NAME_SQL} AS
 rec AS (SELECT *, position // 1000 AS batch_id, {STANDARD_RECORD_SQL} AS record FROM enc)"""
 
 
-def window_records(spark: SparkSession, data_dir: str, start=REPORT_WINDOW[0], end=REPORT_WINDOW[1],
-                   spec=DEFAULT_SPEC) -> DataFrame:
+def numbered_points(spark: SparkSession, data_dir: str, start=REPORT_WINDOW[0], end=REPORT_WINDOW[1],
+                    spec=DEFAULT_SPEC, lanes: int = 1) -> DataFrame:
+    """Points of the window with their lanes, positions and batch ids."""
+    return numbered_grid(read_table(spark, data_dir, "offer_serves"), spec, start, end, lanes=lanes)
+
+
+def window_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded points of the window with their positions and batch ids."""
-    points = exact_window_points(spark, data_dir, start, end, spec)
-    batched = order.assign_batches(points, ["bucket", *spec.dims], spec.batch_size)
-    return encode_points(batched, spec)
+    return encode_points(numbered_points(spark, data_dir), DEFAULT_SPEC)
 
 
 # --- point_batches ----------------------------------------------------------------------------
@@ -46,9 +51,7 @@ SELECT position, batch_id, bucket, {DIM_LIST}, value FROM rec"""
 
 def point_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's global position and its request batch of 1,000, oldest first."""
-    points = exact_window_points(spark, data_dir)
-    return order.assign_batches(points, ORDER_KEYS).select(
-        "position", "batch_id", "bucket", *DIMS, "value")
+    return numbered_points(spark, data_dir).select("position", "batch_id", "bucket", *DIMS, "value")
 
 
 # --- batch_bodies -----------------------------------------------------------------------------
@@ -72,8 +75,7 @@ FROM c GROUP BY chunk_id"""
 
 def newest_first_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunks of 1,000 cut from the newest end; chunk 0 holds the newest points."""
-    points = exact_window_points(spark, data_dir)
-    chunks = order.chunk_newest_first(points, ORDER_KEYS)
+    chunks = order.chunk_newest_first(numbered_points(spark, data_dir))
     return chunks.groupBy("chunk_id").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.max("position").alias("newest_position"),
@@ -122,7 +124,7 @@ CSV_POINT_SCHEMA = ("bucket timestamp_ntz, institution_id bigint, channel_id big
 
 def export_points(points: DataFrame, path: str) -> DataFrame:
     """Writes the points as CSV with a header (in point order) and returns the file read back."""
-    ordered = order.with_positions(points, ORDER_KEYS).orderBy("position")
+    ordered = order.order_points(points, ORDER_KEYS)
     files.export_csv(ordered.select("bucket", *DIMS, "value", epoch_seconds("bucket").alias("epoch")), path)
     return files.read_csv(points.sparkSession, path, CSV_POINT_SCHEMA)
 
@@ -171,6 +173,5 @@ def record_run(spark: SparkSession, data_dir: str, run_id: int = 1) -> DataFrame
 def lane_batches(spark: SparkSession, data_dir: str, lanes: int = 4) -> DataFrame:
     """Points spread over parallel lanes: a series always uses the same lane, time order holds
     within a lane, and each lane is cut into its own batches of 1,000."""
-    points = encode_points(exact_window_points(spark, data_dir), DEFAULT_SPEC)
-    laned = order.assign_lane_batches(points, ORDER_KEYS, "name", lanes)
+    laned = encode_points(numbered_points(spark, data_dir, lanes=lanes), DEFAULT_SPEC)
     return order.batch_bodies(laned, ["lane", "batch_id"]).select("lane", "batch_id", "n_points", "body")

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from seriesfeed.functions.encode import encode_points
 from seriesfeed.operators.filters import date_range, time_window
+from seriesfeed.operators.ordering import assign_batches, number_hours, number_series
 from seriesfeed.operators.series import (
     calendar_spine, dense_grid, hourly_counts, series_catalog, window_hours,
 )
+from seriesfeed.session import new_work_dir
+from seriesfeed.sources.files import snapshot_table
 from seriesfeed.sources.tables import read_table
 from seriesfeed.spec import DEFAULT_SPEC, MetricSpec
 
@@ -36,12 +39,17 @@ def fact_columns(spec: MetricSpec) -> list[str]:
     return list(dict.fromkeys(cols))
 
 
+def stored_counts(window: DataFrame, spec: MetricSpec) -> DataFrame:
+    """Hourly counts of a window's facts, written once: hour axis and values both come from them."""
+    counts = hourly_counts(window, spec.dims, spec.ts_col, spec.count_col)
+    return snapshot_table(counts, new_work_dir(window.sparkSession, "hourly_counts"))
+
+
 def reference_grid(facts: DataFrame, spec: MetricSpec, start_date, end_date,
                    catalog: DataFrame | None = None) -> DataFrame:
     """Reference-profile grid: observed hours of the date range x catalog, plain matching."""
     dims = spec.dims
-    window = facts.where(date_range(spec.date_col, start_date, end_date))
-    counts = hourly_counts(window, dims, spec.ts_col, spec.count_col)
+    counts = stored_counts(facts.where(date_range(spec.date_col, start_date, end_date)), spec)
     spine = counts.select("bucket").distinct()
     series = catalog if catalog is not None else series_catalog(facts, dims, spec.date_col)
     return dense_grid(spine, series, counts, dims, null_safe=False)
@@ -56,15 +64,33 @@ def pipeline_grid(facts: DataFrame, spec: MetricSpec, start: dt.datetime, end: d
     """
     dims = spec.dims
     window = facts.where(time_window(spec.ts_col, start, end))
-    counts = hourly_counts(window, dims, spec.ts_col, spec.count_col)
     if calendar:
+        counts = hourly_counts(window, dims, spec.ts_col, spec.count_col)
         spine = calendar_spine(spark or facts.sparkSession, start, end)
     else:
+        counts = stored_counts(window, spec)
         spine = counts.select("bucket").distinct()
     series = catalog if catalog is not None else series_catalog(facts, dims, spec.date_col)
     return dense_grid(spine, series, counts, dims, null_safe=True, spine_bound=window_hours(start, end))
 
 
+def numbered_grid(facts: DataFrame, spec: MetricSpec, start: dt.datetime, end: dt.datetime,
+                  catalog: DataFrame | None = None, lanes: int = 1) -> DataFrame:
+    """The points of :func:`pipeline_grid` with their ``lane``, ``position`` in it and ``batch_id``.
+
+    Points are ordered by hour, then series. Those before a point are all series of the earlier
+    hours and the lower-ranked series of its own, so only the catalog is sorted, never the grid.
+    """
+    dims = spec.dims
+    counts = stored_counts(facts.where(time_window(spec.ts_col, start, end)), spec)
+    hours = number_hours(counts.select("bucket").distinct())
+    series = catalog if catalog is not None else series_catalog(facts, dims, spec.date_col)
+    grid = dense_grid(hours, number_series(series, dims, lanes), counts, dims, spine_bound=window_hours(start, end),
+                      carry=["lane", "series_rank", "lane_series"], hour_carry=["hour_rank"])
+    position = F.col("hour_rank") * F.col("lane_series") + F.col("series_rank")
+    return assign_batches(grid.select("bucket", *dims, "value", "lane", position.alias("position")), spec.batch_size)
+
+
 def hourly_metric_points(facts: DataFrame, spec: MetricSpec = DEFAULT_SPEC, start_date=None,
                          end_date=None, catalog: DataFrame | None = None) -> DataFrame:
     """Flagship: the reference-profile grid of a date range, encoded as named JSON records."""

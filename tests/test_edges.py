@@ -3,13 +3,14 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from seriesfeed.functions.encode import metric_name, metric_record
 from seriesfeed.functions.times import cutoff_hour, epoch_seconds, hour_bucket, parse_run_time
 from seriesfeed.operators.audit import latest_versions
 from seriesfeed.plans.incremental import backfill
-from seriesfeed.plans.points import pipeline_grid, reference_grid
+from seriesfeed.plans.points import numbered_grid, pipeline_grid, reference_grid
 from seriesfeed.sources.ledger import read_ledger
 from seriesfeed.spec import DEFAULT_SPEC, MetricSpec
 from tests.fixtures import edge_facts, ts
@@ -41,6 +42,20 @@ def test_calendar_axis_covers_every_hour(spark):
     assert grid.agg(F.sum("value")).collect()[0][0] == 3
 
 
+@pytest.mark.parametrize("lanes", [1, 3])
+def test_positions_follow_the_order_of_hours_and_series(spark, lanes):
+    facts, dims = edge_facts(spark), DEFAULT_SPEC.dims
+    found = numbered_grid(facts, DEFAULT_SPEC, START, END, lanes=lanes)
+    points = pipeline_grid(facts, DEFAULT_SPEC, START, END)
+    assert sorted(found.select(points.columns).collect(), key=repr) == sorted(points.collect(), key=repr)
+    rows = found.collect()
+    assert len({tuple(x[d] for d in dims) for x in rows}) == len({(x.lane, *(x[d] for d in dims)) for x in rows})
+    for lane in {x.lane for x in rows}:
+        own = sorted((x for x in rows if x.lane == lane), key=lambda x: (x.bucket, *((x[d] is None, x[d] or 0) for d in dims)))
+        assert [x.position for x in own] == list(range(len(own)))
+        assert all(x.batch_id == x.position // DEFAULT_SPEC.batch_size for x in own)
+
+
 def test_golden_record(spark):
     labels = ("InstitutionID", "OfferID", "SourceChannelID", "LocationID", "SourceDisplayID", "DisplayID",
               "MarkServedMethodID", "SourceMarkServedMethodID")
@@ -87,8 +102,6 @@ def test_run_time_text_layouts(spark):
 
 
 def test_spec_rejects_unparseable_labels():
-    import pytest
-
     with pytest.raises(ValueError):
         MetricSpec(labels=("A.B",), columns=("institution_id",))
     with pytest.raises(ValueError):

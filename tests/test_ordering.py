@@ -17,7 +17,7 @@ def _points(spark, n):
 @pytest.mark.parametrize("n,sizes", [(0, []), (1, [1]), (1000, [1000]), (1001, [1000, 1]),
                                      (2500, [1000, 1000, 500])])
 def test_batch_sizes(spark, n, sizes):
-    batched = order.assign_batches(_points(spark, n), ["bucket", "a", "b"])
+    batched = order.assign_batches(order.with_positions(_points(spark, n), ["bucket", "a", "b"]))
     got = [r[1] for r in batched.groupBy("batch_id").count().orderBy("batch_id").collect()]
     assert got == sizes
 
@@ -33,7 +33,7 @@ def test_positions_do_not_depend_on_partitioning(spark):
 
 
 def test_newest_first_chunks_have_no_empty_chunk(spark):
-    chunks = order.chunk_newest_first(_points(spark, 2000), ["bucket", "a", "b"])
+    chunks = order.chunk_newest_first(order.with_positions(_points(spark, 2000), ["bucket", "a", "b"]))
     sizes = dict(chunks.groupBy("chunk_id").count().collect())
     assert sizes == {0: 1000, 1: 1000}
     newest = chunks.where("chunk_id = 0").agg(F.min("position")).collect()[0][0]
@@ -60,10 +60,11 @@ def test_batch_bodies_keep_position_order(spark):
     assert bodies[2] == '[{"v":4},\n{"v":5}\n]'
 
 
-def test_lanes_keep_a_series_on_one_lane(spark):
-    pts = _points(spark, 500).withColumn("name", F.concat_ws("-", "a", "b"))
-    laned = order.assign_lane_batches(pts, ["bucket", "a", "b"], "name", lanes=3, size=50)
-    assert laned.groupBy("name").agg(F.count_distinct("lane").alias("k")).where("k > 1").count() == 0
-    per_lane = laned.groupBy("lane").agg(F.min("position"), F.max("position"), F.count("*")).collect()
-    for _, lo, hi, n in per_lane:
-        assert lo == 0 and hi == n - 1
+def test_every_series_has_one_lane_and_a_rank_there(spark):
+    series = _points(spark, 500).select("a", "b").distinct()
+    ranked = order.number_series(series, ["a", "b"], lanes=3).collect()
+    assert len(ranked) == len({(x.a, x.b) for x in ranked}) == series.count()
+    for lane in range(3):
+        own = sorted((x for x in ranked if x.lane == lane), key=lambda x: (x.a, x.b is None, x.b or 0))
+        assert own and [x.series_rank for x in own] == list(range(len(own)))
+        assert {x.lane_series for x in own} == {len(own)}
