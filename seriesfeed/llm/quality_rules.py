@@ -157,7 +157,9 @@ def fit_rules(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000) -
 
     `labels` has `doc_id` and `quality` (1: good, 0: not). Without labels there are no rules."""
     sample = labelled_sample(documents, labels, "quality", max_rows).select("label", text_statistics(F.col("text")).alias("found"))
-    rows = sample.select("label", "found.*").where(~base_failed()).select("label", *[F.expr(x).alias(k) for k, x in MEASURES.items()]).collect()
+    measured = sample.select("label", "found.*").select("label", base_failed().alias("failed"), *[F.expr(x).alias(k) for k, x in MEASURES.items()])
+    # A filter in Spark would move below the join with the labels and measure every document.
+    rows = [x for x in measured.collect() if not x["failed"]]
     if not rows:
         return []
     return learn_rules({k: np.array([x[k] for x in rows]) for k in MEASURES}, np.array([x["label"] == 0 for x in rows]))
