@@ -67,10 +67,14 @@ OTHER_USES = [
 ]
 #: Longer lines are looked at in stretches of so many words, each of which overlaps the next by half.
 STRETCH = 64
+#: Word pairs of a wording that start at most so many words apart stand at one place.
+APART = 3
 
 
 class LicenceModel(NamedTuple):
-    """`weights` has a row for each n-gram of `words` in `grams`, and one for the bias; the first column is "no licence"."""
+    """`weights` has a row for each n-gram of `words` in `grams`, and one for the bias; the first column is "no licence".
+
+    `wordings` has the family of each known wording, and its two-word sequences in order."""
 
     words: list[str]
     grams: np.ndarray
@@ -122,6 +126,29 @@ def _stretches(found: _Grams) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(found.place, found.start), np.searchsorted(found.place, found.stop)
 
 
+def _places(place: np.ndarray, pair: np.ndarray, wording: list[int], least: float) -> Iterator[tuple[int, int, float]]:
+    """Where a wording stands among the words of a stretch: first word, end, and the share of its pairs.
+
+    place and pair: the stretch's two-word sequences that are in the wording. A place goes on as long as
+    they follow each other closely and in the wording's order. Pairs elsewhere in the stretch count too,
+    unless they belong to a fuller place: "the Apache License or the MIT License" shares its beginning."""
+    runs: list[tuple[int, int, set[int]]] = []
+    reached = 0
+    for at, own in zip(place.tolist(), pair.tolist()):
+        later = [k for k, x in enumerate(wording) if x == own and k > reached] if runs and at + 2 - runs[-1][1] <= APART else []
+        if later:
+            runs[-1] = (runs[-1][0], at + 2, runs[-1][2] | {own})
+        else:
+            runs.append((at, at + 2, {own}))
+        reached = later[0] if later else wording.index(own)
+    runs.sort(key=lambda x: -len(x[2]))
+    for i, (start, stop, _) in enumerate(runs):
+        share = len(set().union(*(x for _, _, x in runs[i:]))) / len(set(wording))
+        if share < least:
+            return
+        yield start, stop, share
+
+
 def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Lines of the texts, and the text and the number in it of each."""
     lists = pc.split_pattern(texts, "\n")
@@ -147,7 +174,7 @@ def fit_licences(documents: DataFrame, max_rows: int = 400, variants: int = 30,
     vocabulary = pa.array(words)
     keys = [_gram_ids(pc.index_in(pa.array(split(x)), vocabulary).to_numpy() + 1, len(words)) for _, x in texts]
     grams = np.unique(np.concatenate(keys))
-    wordings = [(family, np.unique(np.searchsorted(grams, k[len(k) // 2 + 1 :]))) for (family, _), k in zip(texts, keys)]
+    wordings = [(family, np.searchsorted(grams, k[len(k) // 2 + 1 :])) for (family, _), k in zip(texts, keys)]
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, own in text_slices(batches):
@@ -155,7 +182,7 @@ def fit_licences(documents: DataFrame, max_rows: int = 400, variants: int = 30,
             yield pa.RecordBatch.from_arrays([pa.array([found.gram[a:b] for a, b in zip(*_stretches(found))], pa.list_(pa.int64()))], ["grams"])
 
     rows = any_sample(documents, max_rows).mapInArrow(passages, "grams array<long>").toArrow().column("grams").to_pylist()
-    near = lambda own: any(np.isin(x, own).mean() >= 0.5 for _, x in wordings)
+    near = lambda own: any(np.isin(np.unique(x), own).mean() >= 0.5 for _, x in wordings)
     examples = [(0, x) for x in (rows[i] for i in random.permutation(len(rows))[:4000]) if not near(x)]
     examples += [(0, [])] * 20
     for family, text in [*texts, *((0, x) for x in OTHER_USES)]:
@@ -186,9 +213,10 @@ def fit_licences(documents: DataFrame, max_rows: int = 400, variants: int = 30,
 def scan_licences(documents: DataFrame, model: LicenceModel, least: float = 0.5, likeness: float = 0.6) -> DataFrame:
     """The licence notices of every whole text, one row for each line and licence family.
 
-    `line` counts from 0. `probability` is the classifier's, at least `least`; `similarity` is the share
-    of two-word sequences of the closest wording that the passage holds, at least `likeness`. NULL and
-    empty texts have no notice; repeated rows are scanned each."""
+    Each place where a known wording stands is classified by itself, so a line that names several licences
+    has a row for each. `line` counts from 0. `probability` is the classifier's, at least `least`;
+    `similarity` is the share of two-word sequences of the closest wording that the passage holds, at least
+    `likeness`. NULL and empty texts have no notice; repeated rows are scanned each."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,17 +225,25 @@ def scan_licences(documents: DataFrame, model: LicenceModel, least: float = 0.5,
         for rows, texts in text_slices(batches):
             lines, text, number = _lines(texts)
             found = find_grams(lines, vocabulary, grams)
-            sums = np.concatenate([np.zeros((1, weights.shape[1])), np.cumsum(weights[found.gram], axis=0, dtype=np.float64)])
-            begin, end = _stretches(found)
-            chance = _softmax(sums[end] - sums[begin] + weights[-1]) if len(begin) else np.zeros((0, weights.shape[1]))
+            pairs = found.gram >= len(words)  # the words themselves come first
+            pair_place, pair = found.place[pairs], found.gram[pairs]
+            notices = []
+            for family, wording in wordings:
+                held = np.zeros(len(grams), bool)
+                held[wording] = True
+                own = held[pair]
+                place, gram = pair_place[own], pair[own]
+                begin, end = np.searchsorted(place, found.start), np.searchsorted(place, found.stop - 1)
+                for i in np.flatnonzero(end - begin >= likeness * held.sum()):
+                    for start, stop, like in _places(place[begin[i] : end[i]], gram[begin[i] : end[i]], wording.tolist(), likeness):
+                        a, b = np.searchsorted(found.place, [start, stop])
+                        inside = found.gram[a:b][~pairs[a:b] | (found.place[a:b] < stop - 1)]
+                        chance = float(_softmax(weights[inside].sum(axis=0, keepdims=True) + weights[-1])[0, family])
+                        if chance >= least:
+                            notices.append((family, start, stop, int(found.line[i]), chance, like))
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for i in np.flatnonzero((chance[:, 1:].max(axis=1, initial=0) >= least) & (end > begin)):
-                family = int(chance[i].argmax())
-                own = found.gram[begin[i] : end[i]]
-                like = max(float(np.isin(x, own).mean()) for kind, x in wordings if kind == family)
-                if like >= likeness:
-                    key = (int(found.line[i]), family)
-                    best[key] = max(best.get(key, (0.0, 0.0)), (float(chance[i, family]), like))
+            for family, _, _, line, chance, like in notices:
+                best[line, family] = max(best.get((line, family), (0.0, 0.0)), (chance, like))
             place = np.array([x for x, _ in best], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id").take(pa.array(text[place])), pa.array(number[place]), pa.array([names[k] for _, k in best], pa.string()), pa.array([x for x, _ in best.values()], pa.float64()), pa.array([x for _, x in best.values()], pa.float64())],

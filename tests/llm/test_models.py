@@ -53,6 +53,18 @@ def test_licences_are_found_in_their_lines(spark, corpus):
     assert {(x.doc_id, x.line, x.family) for x in scan_licences(rows, model).collect()} == {(1, 1, "MIT"), (3, 0, "Apache")}
 
 
+def test_every_licence_of_a_line_is_found(spark, corpus):
+    # Made-up notices for this test.
+    texts = {
+        "Licensed under the MIT License or the Apache License, Version 2.0": {"MIT", "Apache"},
+        "Licensed under the Apache License, Version 2.0 or the MIT License": {"MIT", "Apache"},
+        "All rights reserved. Licensed under the Mozilla Public License 2.0 or the GNU General Public License, version 3": {"reserved", "MPL", "GPL"},
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(x.doc_id, x.line, x.family) for x in scan_licences(rows, fit_licences(corpus[0])).collect()}
+    assert found == {(i, 0, family) for i, families in enumerate(texts.values()) for family in families}
+
+
 def test_rules_agree_with_labels(corpus):
     documents, labels = corpus
     found = judge_documents(documents, fit_rules(documents, labels)).where("NOT base_failed").join(labels, "doc_id").toPandas()
