@@ -65,7 +65,7 @@ OTHER_USES = [
     "The public library is free and open to any person under the age of ten",
     "All students have the right to a copy of the file",
 ]
-#: Longer lines are looked at in stretches of so many words, each of which overlaps the next by half.
+#: Longer paragraphs are looked at in stretches of so many words, each of which overlaps the next by half.
 STRETCH = 64
 #: Word pairs of a wording that start at most so many words apart stand at one place.
 APART = 3
@@ -83,11 +83,11 @@ class LicenceModel(NamedTuple):
 
 
 class _Grams(NamedTuple):
-    """Known n-grams by word position, and the stretches [start, stop) of each line."""
+    """Known n-grams by word position, the first word of each line, and the stretches [start, stop) of each paragraph."""
 
     place: np.ndarray
     gram: np.ndarray
-    line: np.ndarray
+    lines: np.ndarray
     start: np.ndarray
     stop: np.ndarray
 
@@ -101,25 +101,31 @@ def _gram_ids(known: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate([known, np.where((known[:-1] > 0) & (known[1:] > 0), known[:-1] * (size + 1) + known[1:], 0)])
 
 
-def find_grams(lines: pa.Array, vocabulary: pa.Array, grams: np.ndarray) -> _Grams:
-    """The known n-grams of lines; a two-word sequence lies where its first word does."""
+def find_grams(lines: pa.Array, text: np.ndarray, vocabulary: pa.Array, grams: np.ndarray) -> _Grams:
+    """The known n-grams of lines, of which `text` names the text; a two-word sequence lies where its first word does.
+
+    Lines of a text without a blank one between them are a paragraph, and two-word sequences run on over their ends."""
     words = split_words(lines)
+    filled = np.flatnonzero(np.diff(words.starts))
+    first = np.ones(len(filled), bool)
+    first[1:] = (np.diff(filled) > 1) | (np.diff(text[filled]) > 0)
+    bounds = np.append(words.starts[filled[first]], words.starts[-1])
     number = pc.index_in(_plain(words.distinct), vocabulary).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64) + 1
     known = number[words.index]
     keys = _gram_ids(known, len(vocabulary))
-    keys[len(known) :][words.starts[1:-1][(words.starts[1:-1] > 0) & (words.starts[1:-1] < len(known))] - 1] = 0  # no pair spans two lines
+    keys[len(known) :][bounds[1:-1] - 1] = 0  # no pair spans two paragraphs
     hit = np.flatnonzero(keys)
     gram = np.minimum(np.searchsorted(grams, keys[hit]), len(grams) - 1)
     found = grams[gram] == keys[hit]
     place, gram = hit[found] % max(1, len(known)), gram[found]
     order = np.argsort(place, kind="stable")
     half = STRETCH // 2
-    sizes = np.diff(words.starts)
-    count = np.where(sizes > 0, np.maximum(1, -(-(sizes - half) // half)), 0)
-    line = np.repeat(np.arange(len(sizes)), count)
-    nth = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
-    start = words.starts[:-1][line] + nth * half
-    return _Grams(place[order], gram[order], line, start, np.minimum(start + STRETCH, words.starts[1:][line]))
+    sizes = np.diff(bounds)
+    count = np.maximum(1, -(-(sizes - half) // half))
+    paragraph = np.repeat(np.arange(len(sizes)), count)
+    nth = np.arange(len(paragraph)) - np.repeat(np.cumsum(count) - count, count)
+    start = bounds[:-1][paragraph] + nth * half
+    return _Grams(place[order], gram[order], words.starts, start, np.minimum(start + STRETCH, bounds[1:][paragraph]))
 
 
 def _stretches(found: _Grams) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +184,7 @@ def fit_licences(documents: DataFrame, max_rows: int = 400, variants: int = 30,
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, own in text_slices(batches):
-            found = find_grams(_lines(own)[0], vocabulary, grams)
+            found = find_grams(*_lines(own)[:2], vocabulary, grams)
             yield pa.RecordBatch.from_arrays([pa.array([found.gram[a:b] for a, b in zip(*_stretches(found))], pa.list_(pa.int64()))], ["grams"])
 
     rows = any_sample(documents, max_rows).mapInArrow(passages, "grams array<long>").toArrow().column("grams").to_pylist()
@@ -188,7 +194,7 @@ def fit_licences(documents: DataFrame, max_rows: int = 400, variants: int = 30,
     for family, text in [*texts, *((0, x) for x in OTHER_USES)]:
         own = np.array(text.split())
         kept = [np.ones(len(own), bool), *(random.random((variants, len(own))) > 0.1)]
-        found = find_grams(pa.array([" ".join(own[k]) for k in kept]), vocabulary, grams)
+        found = find_grams(pa.array([" ".join(own[k]) for k in kept]), np.arange(len(kept)), vocabulary, grams)
         examples += [(family, found.gram[a:b]) for a, b in zip(*_stretches(found))]
     matrix = np.zeros((len(examples), len(grams) + 1), np.float32)
     matrix[:, -1] = 1
@@ -211,10 +217,10 @@ def fit_licences(documents: DataFrame, max_rows: int = 400, variants: int = 30,
 
 
 def scan_licences(documents: DataFrame, model: LicenceModel, least: float = 0.5, likeness: float = 0.6) -> DataFrame:
-    """The licence notices of every whole text, one row for each line and licence family.
+    """The licence notices of every whole text, one row for each line where one starts and licence family.
 
-    Each place where a known wording stands is classified by itself, so a line that names several licences
-    has a row for each. `line` counts from 0. `probability` is the classifier's, at least `least`;
+    Notices may run over several lines, up to a blank one. Each place where a known wording stands is
+    classified by itself, so a line that names several licences has a row for each. `line` counts from 0. `probability` is the classifier's, at least `least`;
     `similarity` is the share of two-word sequences of the closest wording that the passage holds, at least
     `likeness`. NULL and empty texts have no notice; repeated rows are scanned each."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -224,7 +230,7 @@ def scan_licences(documents: DataFrame, model: LicenceModel, least: float = 0.5,
         vocabulary, names = pa.array(words), ["", *TEMPLATES]
         for rows, texts in text_slices(batches):
             lines, text, number = _lines(texts)
-            found = find_grams(lines, vocabulary, grams)
+            found = find_grams(lines, text, vocabulary, grams)
             pairs = found.gram >= len(words)  # the words themselves come first
             pair_place, pair = found.place[pairs], found.gram[pairs]
             notices = []
@@ -240,9 +246,13 @@ def scan_licences(documents: DataFrame, model: LicenceModel, least: float = 0.5,
                         inside = found.gram[a:b][~pairs[a:b] | (found.place[a:b] < stop - 1)]
                         chance = float(_softmax(weights[inside].sum(axis=0, keepdims=True) + weights[-1])[0, family])
                         if chance >= least:
-                            notices.append((family, start, stop, int(found.line[i]), chance, like))
+                            notices.append((family, start, stop, chance, like))
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for family, _, _, line, chance, like in notices:
+            before = (0, 0, 0)
+            for family, start, stop, chance, like in sorted(notices):
+                # Places that share words are one notice, which starts where the first does.
+                before = (family, before[1], max(stop, before[2])) if family == before[0] and start < before[2] else (family, start, stop)
+                line = int(np.searchsorted(found.lines, before[1], side="right")) - 1
                 best[line, family] = max(best.get((line, family), (0.0, 0.0)), (chance, like))
             place = np.array([x for x, _ in best], np.int64)
             yield pa.RecordBatch.from_arrays(

@@ -65,6 +65,17 @@ def test_every_licence_of_a_line_is_found(spark, corpus):
     assert found == {(i, 0, family) for i, families in enumerate(texts.values()) for family in families}
 
 
+def test_wrapped_licence_notices_are_found(spark, corpus):
+    # Made-up texts around usual notices, for this test.
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    far = "Some other words stand here.\n" * 12
+    texts = [f"A small tool.\n\n{bsd}", f"{far}{gpl}\n \n{far}{bsd}", "All rights\n\nreserved", "All rights reserved.\nAll rights reserved.", "All rights", "reserved"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = sorted((x.doc_id, x.line, x.family) for x in scan_licences(rows, fit_licences(corpus[0])).collect())
+    assert found == [(0, 2, "BSD"), (1, 12, "GPL"), (1, 29, "BSD"), (3, 0, "reserved"), (3, 1, "reserved")]
+
+
 def test_rules_agree_with_labels(corpus):
     documents, labels = corpus
     found = judge_documents(documents, fit_rules(documents, labels)).where("NOT base_failed").join(labels, "doc_id").toPandas()
