@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from seriesfeed.llm.samples import any_sample
 from seriesfeed.llm.words import split_words, text_slices
 
-#: Usual wordings of the notices of each licence family.
+#: Usual wordings of the notices of each licence family; * is any word that stands in no wording, such as
+#: another licence's name, and needs the whole wording around it. "unknown" are notices of licences outside the other families.
 TEMPLATES = {
     "MIT": [
         "Released under the MIT License",
@@ -54,6 +55,18 @@ TEMPLATES = {
         "All rights reserved",
         "All rights reserved. No part of this publication may be reproduced, distributed, or transmitted in any form or by any means without the prior written permission of the publisher",
     ],
+    "unknown": [
+        "Licensed under the * License",
+        "Released under the * License",
+        "This project is licensed under the terms of the * License",
+        "Licensed under the * Public License",
+        "Distributed under the * License",
+        "Distributed under the * Software License",
+        "This program and the accompanying materials are made available under the terms of the",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "This is free and unencumbered software released into the public domain",
+        "This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages",
+    ],
 }
 #: Sentences that share words with notices but are none.
 OTHER_USES = [
@@ -64,6 +77,10 @@ OTHER_USES = [
     "She asked for permission to use the source of the river in this work",
     "The public library is free and open to any person under the age of ten",
     "All students have the right to a copy of the file",
+    "The restaurant is licensed under the old law",
+    "Doctors are licensed under the national act of that year",
+    "The song was released under the new label",
+    "Food was distributed under the watch of soldiers",
 ]
 #: Longer paragraphs are looked at in stretches of so many words, each of which overlaps the next by half.
 STRETCH = 64
@@ -74,12 +91,13 @@ APART = 3
 class LicenceModel(NamedTuple):
     """`weights` has a row for each n-gram of `words` in `grams`, and one for the bias; the first column is "no licence".
 
-    `wordings` has the family of each known wording, and its two-word sequences in order."""
+    The first of `words` is empty and stands for all others.
+    `wordings` has the family of each known wording, its two-word sequences in order, and whether all are needed."""
 
     words: list[str]
     grams: np.ndarray
     weights: np.ndarray
-    wordings: list[tuple[int, np.ndarray]]
+    wordings: list[tuple[int, np.ndarray, bool]]
 
 
 class _Grams(NamedTuple):
@@ -110,9 +128,10 @@ def find_grams(lines: pa.Array, text: np.ndarray, vocabulary: pa.Array, grams: n
     first = np.ones(len(filled), bool)
     first[1:] = (np.diff(filled) > 1) | (np.diff(text[filled]) > 0)
     bounds = np.append(words.starts[filled[first]], words.starts[-1])
-    number = pc.index_in(_plain(words.distinct), vocabulary).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    number = pc.index_in(_plain(words.distinct), vocabulary).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
     known = number[words.index]
     keys = _gram_ids(known, len(vocabulary))
+    keys[: len(known)][known == 1] = 0  # other words count only next to known ones
     keys[len(known) :][bounds[1:-1] - 1] = 0  # no pair spans two paragraphs
     hit = np.flatnonzero(keys)
     gram = np.minimum(np.searchsorted(grams, keys[hit]), len(grams) - 1)
@@ -137,7 +156,8 @@ def _places(place: np.ndarray, pair: np.ndarray, wording: list[int], least: floa
 
     place and pair: the stretch's two-word sequences that are in the wording. A place goes on as long as
     they follow each other closely and in the wording's order. Pairs elsewhere in the stretch count too,
-    unless they belong to a fuller place: "the Apache License or the MIT License" shares its beginning."""
+    unless they belong to a fuller place: "the Apache License or the MIT License" shares its beginning.
+    If all pairs are needed (least is 1), they must be at one place."""
     runs: list[tuple[int, int, set[int]]] = []
     reached = 0
     for at, own in zip(place.tolist(), pair.tolist()):
@@ -149,7 +169,7 @@ def _places(place: np.ndarray, pair: np.ndarray, wording: list[int], least: floa
         reached = later[0] if later else wording.index(own)
     runs.sort(key=lambda x: -len(x[2]))
     for i, (start, stop, _) in enumerate(runs):
-        share = len(set().union(*(x for _, _, x in runs[i:]))) / len(set(wording))
+        share = len(set().union(*(x for _, _, x in runs[i : i + 1 if least == 1 else None]))) / len(set(wording))
         if share < least:
             return
         yield start, stop, share
@@ -175,12 +195,12 @@ def fit_licences(documents: DataFrame, max_rows: int = 400, variants: int = 30,
     temperature that calibrates the probabilities."""
     random = np.random.default_rng(5)
     texts = [(1 + k, x) for k, found in enumerate(TEMPLATES.values()) for x in found]
-    split = lambda x: [w for w in _plain(pa.array(x.split())).to_pylist() if w]
+    split = lambda x: _plain(pa.array(x.split())).to_pylist()
     words = sorted({w for _, x in texts for w in split(x)})
     vocabulary = pa.array(words)
     keys = [_gram_ids(pc.index_in(pa.array(split(x)), vocabulary).to_numpy() + 1, len(words)) for _, x in texts]
     grams = np.unique(np.concatenate(keys))
-    wordings = [(family, np.searchsorted(grams, k[len(k) // 2 + 1 :])) for (family, _), k in zip(texts, keys)]
+    wordings = [(family, np.searchsorted(grams, k[len(k) // 2 + 1 :]), "*" in x) for (family, x), k in zip(texts, keys)]
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, own in text_slices(batches):
@@ -188,7 +208,7 @@ def fit_licences(documents: DataFrame, max_rows: int = 400, variants: int = 30,
             yield pa.RecordBatch.from_arrays([pa.array([found.gram[a:b] for a, b in zip(*_stretches(found))], pa.list_(pa.int64()))], ["grams"])
 
     rows = any_sample(documents, max_rows).mapInArrow(passages, "grams array<long>").toArrow().column("grams").to_pylist()
-    near = lambda own: any(np.isin(np.unique(x), own).mean() >= 0.5 for _, x in wordings)
+    near = lambda own: any(np.isin(np.unique(x), own).mean() >= (1 if whole else 0.5) for _, x, whole in wordings)
     examples = [(0, x) for x in (rows[i] for i in random.permutation(len(rows))[:4000]) if not near(x)]
     examples += [(0, [])] * 20
     for family, text in [*texts, *((0, x) for x in OTHER_USES)]:
@@ -220,7 +240,8 @@ def scan_licences(documents: DataFrame, model: LicenceModel, least: float = 0.5,
     """The licence notices of every whole text, one row for each line where one starts and licence family.
 
     Notices may run over several lines, up to a blank one. Each place where a known wording stands is
-    classified by itself, so a line that names several licences has a row for each. `line` counts from 0. `probability` is the classifier's, at least `least`;
+    classified by itself, so a line that names several licences has a row for each. Notices of licences
+    outside the known families have the family "unknown". `line` counts from 0. `probability` is the classifier's, at least `least`;
     `similarity` is the share of two-word sequences of the closest wording that the passage holds, at least
     `likeness`. NULL and empty texts have no notice; repeated rows are scanned each."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -234,14 +255,19 @@ def scan_licences(documents: DataFrame, model: LicenceModel, least: float = 0.5,
             pairs = found.gram >= len(words)  # the words themselves come first
             pair_place, pair = found.place[pairs], found.gram[pairs]
             notices = []
-            for family, wording in wordings:
+            for family, wording, whole in wordings:
+                needed = 1 if whole else likeness
                 held = np.zeros(len(grams), bool)
                 held[wording] = True
                 own = held[pair]
                 place, gram = pair_place[own], pair[own]
                 begin, end = np.searchsorted(place, found.start), np.searchsorted(place, found.stop - 1)
-                for i in np.flatnonzero(end - begin >= likeness * held.sum()):
-                    for start, stop, like in _places(place[begin[i] : end[i]], gram[begin[i] : end[i]], wording.tolist(), likeness):
+                near = np.flatnonzero(end - begin >= needed * held.sum())
+                kinds = np.zeros(len(near), np.int64)
+                for x in np.flatnonzero(held) if len(near) else ():
+                    kinds += np.diff(np.searchsorted(place[gram == x], [found.start[near], found.stop[near] - 1]), axis=0)[0] > 0
+                for i in near[kinds >= needed * held.sum()]:
+                    for start, stop, like in _places(place[begin[i] : end[i]], gram[begin[i] : end[i]], wording.tolist(), needed):
                         a, b = np.searchsorted(found.place, [start, stop])
                         inside = found.gram[a:b][~pairs[a:b] | (found.place[a:b] < stop - 1)]
                         chance = float(_softmax(weights[inside].sum(axis=0, keepdims=True) + weights[-1])[0, family])

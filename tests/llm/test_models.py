@@ -76,6 +76,22 @@ def test_wrapped_licence_notices_are_found(spark, corpus):
     assert found == [(0, 2, "BSD"), (1, 12, "GPL"), (1, 29, "BSD"), (3, 0, "reserved"), (3, 1, "reserved")]
 
 
+def test_unfamiliar_licences_are_reported_as_unknown(spark, corpus):
+    # Made-up notices and sentences for this test.
+    texts = {
+        "Licensed under the Eclipse Public License 2.0": {"unknown"},
+        "Released under the Walrus License.": {"unknown"},
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": {"unknown"},
+        "This is free and unencumbered software released into the public domain.": {"unknown"},
+        "Licensed under the Mozilla Public License 2.0": {"MPL"},
+        "Licensed under the 2-Clause BSD License": {"BSD"},
+        "The bar is licensed under the local rules of the town.": set(),
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(x.doc_id, x.family) for x in scan_licences(rows, fit_licences(corpus[0])).collect()}
+    assert found == {(i, family) for i, families in enumerate(texts.values()) for family in families}
+
+
 def test_rules_agree_with_labels(corpus):
     documents, labels = corpus
     found = judge_documents(documents, fit_rules(documents, labels)).where("NOT base_failed").join(labels, "doc_id").toPandas()
