@@ -67,17 +67,17 @@ def place_pivots(sample: np.ndarray, square: float, rounds: int = 5) -> np.ndarr
     return pivots
 
 
-def _reach(distances: np.ndarray, rings: np.ndarray, ring: float, k: int) -> np.ndarray:
-    """Upper bound of each query's distance from its k-th neighbour, its own row not counted.
+def _reach(distances: np.ndarray, rings: np.ndarray, ring: float, k: int, own: int) -> np.ndarray:
+    """Upper bound of each query's distance from its k-th neighbour, up to `own` rows of its own not counted.
 
     rings[c, r] is the number of data rows in ring r of cell c: none is farther from the pivot than (r + 1) * ring."""
     cell, place = np.nonzero(rings)
     count = rings[cell, place]
-    if count.sum() <= k:
+    if count.sum() < k + own:
         return np.full(len(distances), np.inf)
     farthest = distances[:, cell] + (place + 1) * ring
     order = farthest.argsort(axis=1)
-    enough = (np.cumsum(count[order], axis=1) > k).argmax(axis=1)
+    enough = (np.cumsum(count[order], axis=1) >= k + own).argmax(axis=1)
     return np.take_along_axis(farthest, np.take_along_axis(order, enough[:, None], 1), 1)[:, 0]
 
 
@@ -105,11 +105,13 @@ def top_k_join(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
     """`query_id`, `rank` (from 1), `vec_id` and `score`: the k highest inner products of each query.
 
     Both tables have `vec_id` (long) and `vector` (array of double); other columns are ignored. A
-    query's own `vec_id` is no candidate. Ties go to the smaller id. NULL ids and vectors, and vectors
+    query's own `vec_id` is no candidate, however many rows have it. Queries with the same `vec_id` are one
+    query, with the greatest of their vectors; repeated rows of the data are a candidate each. Ties go to the smaller id. NULL ids and vectors, and vectors
     with a NULL or non-finite component, take no part; shorter vectors are filled up with zeros.
     Scores are exact for whole numbers as long as they stay below 2^53."""
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     queries, data = (x.select("vec_id", "vector").where(usable) for x in (queries, data))
+    queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     rows, width, longest = data.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
     schema = "query_id long, vec_id long, score double"
@@ -137,6 +139,8 @@ def top_k_join(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
     for cell, ring, count in data.mapInArrow(count_rings, "cell long, ring long, rows long").groupBy("cell", "ring").agg(F.sum("rows")).collect():
         rings[cell, ring] = count
 
+    own_rows = data.select("vec_id").join(queries.select("vec_id"), "vec_id", "left_semi").groupBy("vec_id").count().agg(F.max("count")).first()[0] or 0
+
     def home_of_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in batches:
             vectors = _matrix(own.column("vector"), width)
@@ -163,7 +167,7 @@ def top_k_join(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
     def needed_rings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in batches:
             distances = _distances(_matrix(own.column("vector"), width), np.zeros(len(own)), space)
-            reach = _reach(distances, rings, space.ring, k)[:, None] * (1 + 1e-9) + 1e-6 * space.ring
+            reach = _reach(distances, rings, space.ring, k, own_rows)[:, None] * (1 + 1e-9) + 1e-6 * space.ring
             number = np.repeat(own.column("group").to_numpy(), len(pivots))
             yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(np.tile(np.arange(len(pivots)), len(own))), pa.array((distances - reach).ravel()), pa.array((distances + reach).ravel())], ["group", "cell", "low", "high"])
 

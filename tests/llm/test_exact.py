@@ -127,3 +127,11 @@ def test_pipeline_keeps_clean_documents(spark, sf_small):
     packed = corpus_pipeline.run(spark, sf_small)
     assert packed.select("doc_id").distinct().count() > 0.6 * documents.count()
     assert hashlib.sha256(bytes(packed.first().ids)).digest()
+
+
+def test_repeated_rows_of_a_query_leave_its_neighbours_whole(spark):
+    # Forty copies of the query's own row lie nearer than all others.
+    rows = [(0, [10.0, 0.0])] * 40 + [(i, [float(-i), 10.0]) for i in range(1, 31)]
+    data = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = top_k_join(data.where("vec_id = 0"), data, 5).orderBy("rank").collect()
+    assert [(x.query_id, x.rank, x.vec_id, x.score) for x in found] == [(0, i, i, -10.0 * i) for i in range(1, 6)]
