@@ -10,11 +10,13 @@ from seriesfeed.llm.knn_join import top_k_join
 from seriesfeed.llm.language import detect_languages, fit_languages
 from seriesfeed.llm.licences import fit_licences, scan_licences
 from seriesfeed.llm.packing import pack_documents
+from seriesfeed.llm.phrases import mine_phrases
 from seriesfeed.llm.quality_classifier import fit_quality, score_quality
 from seriesfeed.llm.quality_rules import fit_rules, judge_documents
 from seriesfeed.llm.samples import in_training_fold
 from seriesfeed.llm.sharding import shard_documents
 from seriesfeed.llm.simhash import similar_documents
+from seriesfeed.llm.token_counts import count_tokens
 from seriesfeed.llm.toxicity import fit_severity, grade_toxicity
 from seriesfeed.session import ship_package
 from seriesfeed.sources.tables import read_table
@@ -95,3 +97,14 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, by line and licence family."""
     documents = _table(spark, data_dir, "documents")
     return scan_licences(documents, fit_licences(documents))
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return mine_phrases(_table(spark, data_dir, "documents"), least=10, top=2000)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a context of 1,024 tokens."""
+    file = f"{tokenizer_folder or default_folder()}/byte_bpe_50k.json"
+    return count_tokens(_table(spark, data_dir, "documents"), file).withColumn("over_limit", F.col("n_tokens") > 1024)
