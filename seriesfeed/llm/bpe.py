@@ -28,6 +28,8 @@ from seriesfeed.llm.words import gather_segments, split_words, text_slices
 _NONE = np.int64(1 << 62)
 #: Symbols that are merged at a time.
 _BLOCK = 1 << 20
+#: Symbols from which on a word is merged by itself: numpy gains nothing on so few words at a time.
+_LONG = 1 << 12
 #: Marks a piece that is a special token; byte-level pieces never hold it.
 _SPECIAL = "\0"
 _PLAIN = re.compile("[!-~¡-¬®-ÿ]+")
@@ -53,6 +55,7 @@ class PairMerger:
         pairs = np.array([(ids[a] * self.width + ids[b], ids[a + b]) for a, b in model["merges"]], np.int64).reshape(-1, 2)
         order = np.argsort(pairs[:, 0])
         self.keys, self.ranks, self.merged = pairs[order, 0], order, pairs[:, 1]
+        self.pairs = dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.merged[self.ranks].tolist())))
         letters = [x for x in ids if len(x) == 1]
         self.inner, self.last = np.full((2, max(map(ord, letters)) + 1), -1, np.int64)
         for letter in letters:
@@ -102,6 +105,40 @@ class PairMerger:
             row = row[tree[row, 1] < _NONE]
         return symbols[:, :width]
 
+    def merge_long(self, symbols: list[int]) -> list[int]:
+        """Merge the symbols of one long word: as `merge`, but one step of Python for each change of the tree."""
+        count, width = len(symbols), 1 << (len(symbols) - 1).bit_length()
+        none = int(_NONE)
+        after, before = list(range(1, count + 1)), list(range(-1, count - 1))
+        first = self.rank(np.array(symbols[:-1]), np.array(symbols[1:]))
+        levels = [np.full(width, _NONE)]
+        levels[0][: count - 1] = np.where(first < _NONE, first * width + np.arange(count - 1), _NONE)
+        while len(levels[-1]) > 1:
+            levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+        tree = [none, *np.concatenate(levels[::-1]).tolist()]
+
+        def place(node: int) -> None:
+            """The rank of the pair that begins at a symbol, and all minima that it changes."""
+            behind = after[node] if symbols[node] >= 0 else count
+            pair = self.pairs.get(symbols[node] * self.width + symbols[behind]) if behind < count else None
+            value, at = none if pair is None else pair[0] * width + node, node + width
+            while at and tree[at] != value:
+                tree[at] = value
+                value, at = min(value, tree[at ^ 1]), at >> 1
+
+        while tree[1] < none:
+            at = tree[1] % width
+            gone = after[at]
+            symbols[at] = self.pairs[symbols[at] * self.width + symbols[gone]][1]
+            symbols[gone], after[at] = -1, after[gone]
+            if after[at] < count:
+                before[after[at]] = at
+            place(gone)
+            place(at)
+            if before[at] >= 0:
+                place(before[at])
+        return [x for x in symbols if x >= 0]
+
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of byte-level pieces, one piece after another, and where each begins."""
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -113,6 +150,11 @@ class PairMerger:
         found, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for width in np.unique(widths):
             members = np.flatnonzero(widths == width)
+            if width > _LONG:
+                for piece in members:
+                    found.append(np.array(self.merge_long(symbols[starts[piece] : starts[piece + 1]].tolist()), np.int64))
+                    owners.append(np.full(len(found[-1]), piece))
+                continue
             for part in np.array_split(members, -(-len(members) * width // _BLOCK)):
                 place = np.arange(width)
                 inside = place < lengths[part][:, None]

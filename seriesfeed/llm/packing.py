@@ -13,9 +13,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from seriesfeed.llm.words import gather_segments, text_slices
 
@@ -26,6 +28,8 @@ SEQUENCES_AT_ONCE = 256
 
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space that isn't one space or line break between two words.
+#: A run of white space that is too long for tiktoken's pattern.
+_LONG_BLANK = regex.compile(r"\s{1000}")
 _LOOSE = r"^[\s\x0B\x{85}\pZ]|[\s\x0B\x{85}\pZ]$|[\s\x0B\x{85}\pZ]{2}"
 
 
@@ -45,6 +49,7 @@ class ByteLevelEncoder:
         letters = _byte_letters()
         special = {x["content"]: x["id"] for x in settings["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): i for token, i in settings["model"]["vocab"].items() if token not in special}
+        self.library = Tokenizer.from_file(path)
         self.encoding = tiktoken.Encoding("byte_level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.lengths = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
         for token, i in [*ranks.items(), *((k.encode(), v) for k, v in special.items())]:
@@ -52,6 +57,8 @@ class ByteLevelEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of one text; a special token's string becomes that token."""
+        if _LONG_BLANK.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
         return self.encoding.encode_to_numpy(text, allowed_special="all").astype(np.uint32)
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STEPS = 1 << 20
+#: Steps of a hash by which a share of the rows is drawn: far more than any table has rows.
+_STEPS = 1 << 52
+
+
+def _step(doc_id: Column) -> Column:
+    """The step of a row: the last 20 bits of its hash, then the 32 before them."""
+    found = F.xxhash64(doc_id)
+    return F.pmod(found, F.lit(1 << 20)) * F.lit(1 << 32) + F.pmod(F.shiftright(found, 20), F.lit(1 << 32))
+
+
+def drawn(doc_id: Column, wanted: int, rows: int) -> Column:
+    """Whether a row belongs to a sample of about `wanted` of so many `rows`, whatever their number."""
+    return _step(doc_id) < F.lit(_STEPS * wanted // max(wanted, rows, 1))
 
 
 def in_training_fold(doc_id: Column, folds: int = 5) -> Column:
@@ -23,7 +35,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     )
     rows = known.count()
     if rows > max_rows:
-        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(_STEPS)) < int(_STEPS * max_rows / rows))
+        known = known.where(drawn(F.col("doc_id"), max_rows, rows))
     # The sample is bounded by max_rows, so the documents needn't be shuffled to meet it.
     return documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")
 
@@ -36,12 +48,12 @@ def classes_sample(documents: DataFrame, label: str, max_rows: int) -> DataFrame
     sizes = known.groupBy("label").count().collect()
     if not sizes:
         return known
-    steps = F.create_map(*[F.lit(x) for row in sizes for x in (row[0], max(1, int(_STEPS * min(1, max_rows / row[1]))))])
-    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(_STEPS)) < F.element_at(steps, F.col("label")))
+    steps = F.create_map(*[F.lit(x) for row in sizes for x in (row[0], _STEPS * max_rows // max(max_rows, row[1]))])
+    return known.where(_step(F.col("doc_id")) < F.element_at(steps, F.col("label")))
 
 
 def any_sample(documents: DataFrame, max_rows: int) -> DataFrame:
     """`doc_id` and `text` of about max_rows documents, drawn by a hash of the id; all, if fewer."""
     rows = documents.count()
     own = documents.select("doc_id", "text")
-    return own.where(F.pmod(F.xxhash64("doc_id"), F.lit(_STEPS)) < max(1, int(_STEPS * max_rows / rows))) if rows > max_rows else own
+    return own.where(drawn(F.col("doc_id"), max_rows, rows)) if rows > max_rows else own

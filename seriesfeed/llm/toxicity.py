@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesfeed.llm.samples import labelled_sample
 from seriesfeed.llm.words import split_words, text_slices, word_hashes
+from seriesfeed.session import shared_dir
 
 
 class SeverityModel(NamedTuple):
@@ -32,17 +33,21 @@ def _features(words: pa.Array) -> np.ndarray:
     return np.stack([word_hashes(plain), word_hashes(stems)], axis=1)
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each document uses each word and stem, one row for each."""
-    for rows, texts in text_slices(batches):
-        words = split_words(texts)
-        hashes = _features(words.distinct).view(np.int64)
-        found = [np.unique(hashes[words.index[a:b]], return_counts=True) for a, b in zip(words.starts, words.starts[1:])]
-        doc = np.repeat(np.arange(len(found)), [len(x) for x, _ in found])
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("doc_id").take(pa.array(doc)), pa.array(np.concatenate([x for x, _ in found])), pa.array(np.concatenate([x for _, x in found]))],
-            ["doc_id", "word", "count"],
-        )
+def _entries(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words and stems of each text, as hashes in ascending order, and how often it uses each."""
+    words = split_words(texts)
+    hashes = _features(words.distinct)
+    for start, stop in zip(words.starts, words.starts[1:]):
+        yield np.unique(hashes[words.index[start:stop]], return_counts=True)
+
+
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of a batch each word occurs, and what its uses count for."""
+    for _, texts in text_slices(batches):
+        found = list(_entries(texts))
+        hashes, place = np.unique(np.concatenate([x for x, _ in found]), return_inverse=True)
+        uses = np.bincount(place, _uses(np.concatenate([x for _, x in found])), len(hashes))
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.bincount(place, minlength=len(hashes))), pa.array(uses)], ["word", "texts", "uses"])
 
 
 def severity_grades(toxic: np.ndarray, doc: np.ndarray, word: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -106,26 +111,41 @@ def _fit(grades: np.ndarray, doc: np.ndarray, word: np.ndarray, value: np.ndarra
     return weights / spread, thresholds
 
 
-def fit_severity(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, penalty: float = 0.006) -> SeverityModel:
+def fit_severity(documents: DataFrame, labels: DataFrame, max_rows: int = 15_000, penalty: float = 0.006) -> SeverityModel:
     """Learn from at most about max_rows labelled documents; `labels` has `doc_id` and `toxic` (0 or 1).
 
     A word whose mean use is below the penalty can't get a weight, so Spark leaves it out before the
     driver sees any; words in fewer than three or more than half of the documents are left out too.
     Without labels, no text is toxic."""
-    sample = labelled_sample(documents, labels, "toxic", max_rows)
-    known = sample.select("doc_id", "label").toArrow()
-    ids, place = np.unique(known.column("doc_id").to_numpy(), return_index=True)
-    toxic = known.column("label").to_numpy()[place].astype(np.int64)
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    entries = sample.select("doc_id", "text").mapInArrow(_entries, f"doc_id {kind}, word long, count long")
-    common = entries.groupBy("word").agg(F.count("*").alias("texts"), F.sum(F.log2(F.col("count") + 1)).alias("uses"))
-    common = common.where((F.col("uses") > penalty * len(ids)) & F.col("texts").between(3, max(3, len(ids) // 2))).select("word")
-    rows = entries.join(common, "word").toArrow() if toxic.any() else None
-    if not rows:
+    spark = documents.sparkSession
+    shared_dir(spark)
+    sample = labelled_sample(documents, labels, "toxic", max_rows).dropDuplicates(["doc_id"]).checkpoint()
+    known = sample.agg(F.count("*"), F.sum("label")).first()
+    if not known[1]:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([30.0]))
-    doc, count = np.searchsorted(ids, rows.column("doc_id").to_numpy()), rows.column("count").to_numpy()
-    hashes, word = np.unique(rows.column("word").to_numpy().view(np.uint64), return_inverse=True)
-    return train(severity_grades(toxic, doc, word, count), doc, word, count, hashes, penalty)
+    common = sample.select("doc_id", "text").mapInArrow(_word_uses, "word long, texts long, uses double").groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses"))
+    common = common.where((F.col("uses") > penalty * known[0]) & F.col("texts").between(3, max(3, known[0] // 2))).select("word").toArrow()
+    hashes = np.sort(common.column("word").to_numpy().view(np.uint64))
+    if not len(hashes):
+        return SeverityModel(hashes, np.zeros(0), np.array([30.0]))
+    shared = spark.sparkContext.broadcast(hashes)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        for rows, texts in text_slices(batches):
+            found = []
+            for own, count in _entries(texts):
+                place = np.minimum(np.searchsorted(words, own), len(words) - 1)
+                kept = words[place] == own
+                found.append((place[kept].astype("<u4").tobytes(), np.minimum(count[kept], 65535).astype("<u2").tobytes()))
+            yield pa.RecordBatch.from_arrays([rows.column("label").cast(pa.int8()), *[pa.array(x, pa.binary()) for x in zip(*found)]], ["toxic", "words", "counts"])
+
+    rows = sample.select("label", "text").mapInArrow(encode, "toxic byte, words binary, counts binary").toArrow()
+    toxic = rows.column("toxic").to_numpy().astype(np.int64)
+    words, counts = (np.frombuffer(b"".join(rows.column(x).to_pylist()), kind) for x, kind in (("words", "<u4"), ("counts", "<u2")))
+    doc = np.repeat(np.arange(len(toxic), dtype=np.int32), np.array([len(x) // 4 for x in rows.column("words").to_pylist()]))
+    del rows
+    return train(severity_grades(toxic, doc, words, counts), doc, words, counts, hashes, penalty)
 
 
 def grade_toxicity(documents: DataFrame, model: SeverityModel, least: float = 0.5) -> DataFrame:

@@ -12,6 +12,7 @@ from seriesfeed.llm.bpe import decode_ids, default_folder, encode_texts
 from seriesfeed.llm.components import connected_components
 from seriesfeed.llm.knn_join import top_k_join
 from seriesfeed.llm.packing import END_OF_DOCUMENT, pack_documents
+from seriesfeed.llm.samples import drawn
 from seriesfeed.llm.sharding import cut_evenly, shard_documents
 from seriesfeed.llm.simhash import keep_one_of_each, link_prints, plan_shards, shards_of, similar_documents
 
@@ -135,3 +136,25 @@ def test_repeated_rows_of_a_query_leave_its_neighbours_whole(spark):
     data = spark.createDataFrame(rows, "vec_id long, vector array<double>")
     found = top_k_join(data.where("vec_id = 0"), data, 5).orderBy("rank").collect()
     assert [(x.query_id, x.rank, x.vec_id, x.score) for x in found] == [(0, i, i, -10.0 * i) for i in range(1, 6)]
+
+
+def test_long_runs_and_words_have_the_library_s_ids(spark):
+    packed = os.path.join(default_folder(), "byte_bpe_50k.json")
+    texts = [" " * 10**6, "a" + "\n" * 10**6 + "b", "x" * 20_000 + " " * 1200 + "y<|endoftext|>"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = pack_documents(rows, packed).toPandas().sort_values(["doc_id", "start"])
+    for doc_id, own in pieces.groupby("doc_id"):
+        assert np.frombuffer(b"".join(own.ids), "<u4").tolist() == [*Tokenizer.from_file(packed).encode(texts[doc_id], add_special_tokens=False).ids, END_OF_DOCUMENT]
+    words = os.path.join(default_folder(), "word_bpe_49k.json")
+    text = "".join(np.random.default_rng(4).choice(list("etaoinshr"), 100_000)) + " end"
+    found = encode_texts(spark.createDataFrame([(1, text)], "doc_id long, text string"), words).first()
+    assert found.ids == Tokenizer.from_file(words).encode(text, add_special_tokens=False).ids
+
+
+def test_samples_keep_their_size_however_many_rows_there_are(spark):
+    ids = spark.range(200_000)
+    for rows in (10**6, 10**9, 10**13):
+        # A table of so many rows would have this many of the ids below in its sample.
+        found = ids.where(drawn(F.col("id"), rows // 100, rows)).count()
+        assert 1700 < found < 2300
+    assert ids.where(drawn(F.col("id"), 10, 5)).count() == 200_000
