@@ -58,6 +58,12 @@ def from_epoch_seconds(secs) -> Column:
     return F.timestamp_add("SECOND", _col(secs), ntz(EPOCH))
 
 
+def calendar_time(secs) -> Column:
+    """As :func:`from_epoch_seconds`, but NULL for times outside the years 1 to 9999."""
+    secs = _col(secs)
+    return F.when(secs.between(-62135596800, 253402300799), from_epoch_seconds(secs))
+
+
 def seconds_between(start, end) -> Column:
     """Signed length of ``[start, end)`` in seconds, with microsecond fractions."""
     return (epoch_micros(end) - epoch_micros(start)) / F.lit(1e6)

@@ -28,10 +28,14 @@ def parse_records(queue: DataFrame, record: str = "record") -> DataFrame:
     tags_v = F.try_variant_get(v, "$.tags", "variant")
     ts_type = _vtype(ts_v)
     ts_num = F.try_variant_get(v, "$.timestamp", "decimal(38,6)")
-    ts_is_number = ts_type.isin(*_INTEGER_TYPES) | ts_type.startswith("DECIMAL") | ts_type.isin("DOUBLE", "FLOAT")
+    ts_double = F.try_variant_get(v, "$.timestamp", "double")
+    # The written digits decide: a cast to fewer of them would round a small fraction away.
+    plain = F.try_variant_get(v, "$.timestamp", "string").rlike(r"^-?\d+(\.0*)?$")
+    ts_is_whole = (F.when(ts_type.isin(*_INTEGER_TYPES) | ts_type.startswith("DECIMAL"), plain)
+                   .when(ts_type.isin("DOUBLE", "FLOAT"), ts_double == F.floor(ts_double)))
     ok = (_vtype(v).startswith("OBJECT")
           & (_vtype(name_v) == "STRING")
-          & ts_is_number & ts_num.isNotNull() & (ts_num == F.floor(ts_num))
+          & ts_is_whole & ts_num.cast("long").isNotNull()
           & _vtype(value_v).isin(*_INTEGER_TYPES)
           & _vtype(tags_v).startswith("OBJECT"))
     ok = F.coalesce(ok, F.lit(False))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesfeed.functions.times import from_epoch_seconds, hour_bucket, ntz
+from seriesfeed.functions.times import calendar_time, epoch_seconds, from_epoch_seconds, hour_bucket, hours_after, ntz
 from seriesfeed.operators import queue as q
 from seriesfeed.operators import runlog
 from seriesfeed.operators.series import broadcast_hours
@@ -157,10 +157,11 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = run_log_ledger(_run_log(spark, data_dir))
     windows = runlog.real_windows(ledger).select("run_id", "from_ts", "to_ts",
                                                  F.col("total_value").alias("recorded"))
-    first, last = windows.agg(F.min("from_ts"), F.max("to_ts")).first()
+    # As numbers: a window may start in a year that Python's dates don't know.
+    first, last = windows.agg(F.min(epoch_seconds("from_ts")), F.max(epoch_seconds("to_ts")) + 1).first()
     facts = read_table(spark, data_dir, "offer_serves", ["serve_id", "served_ts"])
     if first is not None:
-        facts = facts.where((F.col("served_ts") >= ntz(first)) & (F.col("served_ts") < ntz(last)))
+        facts = facts.where((F.col("served_ts") >= from_epoch_seconds(F.lit(first))) & (F.col("served_ts") < from_epoch_seconds(F.lit(last))))
     hours = broadcast_hours(runlog.window_hours(windows).select("run_id", "from_ts", "to_ts", "bucket"))
     matched = (facts.withColumn("bucket", hour_bucket("served_ts")).join(hours, "bucket")
                .where((F.col("served_ts") >= F.col("from_ts")) & (F.col("served_ts") < F.col("to_ts")))
@@ -299,13 +300,13 @@ def shipped_vs_current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     # Parsed once and stored: the staged hours and the comparison both read the small table.
     records = snapshot_table(
         std.select("queue_name", "seq", "name", "epoch", F.col("value").alias("shipped"),
-                   from_epoch_seconds("epoch").alias("bucket"), oks.alias("_ok"), *cols),
+                   calendar_time("epoch").alias("bucket"), oks.alias("_ok"), *cols),
         f"{new_work_dir(spark, 'shipped_vs_current_counts')}/records")
     first, last = records.agg(F.min("bucket"), F.max("bucket")).first()
     facts = read_table(spark, data_dir, "offer_serves", ["serve_id", "served_ts", *DIMS]).where(
         F.col("served_ts").isNotNull())
     if first is not None:  # the scan skips what lies outside the staged span
-        facts = facts.where((F.col("served_ts") >= ntz(first)) & (F.col("served_ts") < ntz(last + dt.timedelta(hours=1))))
+        facts = facts.where((F.col("served_ts") >= ntz(first)) & (F.col("served_ts") < hours_after(ntz(last), 1)))
     # Of that span, only the staged hours are counted: a semi-join on them first (adaptive execution
     # broadcasts the staged hours when they turn out small).
     hours = records.select("bucket").distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seriesfeed.functions.encode import metric_name, metric_record
 from seriesfeed.functions.times import cutoff_hour, epoch_seconds, hour_bucket, parse_run_time
 from seriesfeed.operators.audit import latest_versions
+from seriesfeed.plans import state_jobs
 from seriesfeed.plans.incremental import backfill
 from seriesfeed.plans.points import numbered_grid, pipeline_grid, reference_grid
 from seriesfeed.sources.ledger import read_ledger
@@ -136,3 +137,29 @@ def test_latest_version_ties_keep_the_same_row_in_any_order(spark):
             out = latest_versions(df.repartition(parts), "serve_id", "updated_ts", cols).collect()
             picked.add(tuple(sorted(tuple(r) for r in out)))
     assert picked == {((1, ts("2024-01-02 00:00:00"), 7), (2, ts("2024-01-01 00:00:00"), None))}
+
+
+def made_up_record(timestamp):
+    """An invented staged record of the standard metric with this text as its timestamp."""
+    name = "ver=1.InstitutionID=1.ChannelID=1.LocationID=1.DisplayID=1.MarkServedMethodID=0.what=offerserved_counts_per_hour"
+    return f'{{"name":"{name}","timestamp": {timestamp},"value": 2,"tags": {{}} }}'
+
+
+def test_timestamps_in_milliseconds_and_with_small_fractions(spark, scratch):
+    texts = ["1704877200", "1704877200.0", "1704877200.0000001", "1708822800000", "1708822800000000000", "1.5e3", "1704877200.5"]
+    queue = [("queue:1", i, made_up_record(text)) for i, text in enumerate(texts)]
+    spark.createDataFrame(queue, "queue_name string, seq bigint, record string").write.parquet(f"{scratch}/metric_queue.parquet")
+    edge_facts(spark).write.parquet(f"{scratch}/offer_serves.parquet")
+    parsed = {x.seq: x.epoch for x in state_jobs.queue_record_parse(spark, scratch).where("parse_ok").collect()}
+    assert parsed == {0: 1704877200, 1: 1704877200, 3: 1708822800000, 4: 1708822800000000000, 5: 1500}
+    assert {x.seq: x.current for x in state_jobs.shipped_vs_current_counts(spark, scratch).collect()} == {0: 1, 1: 1, 3: 0, 4: 0, 5: 0}
+    assert state_jobs.queue_series_catalog(spark, scratch).first().n_records == 5
+    assert state_jobs.shipped_hourly_totals(spark, scratch).count() == 4
+
+
+def test_reconciliation_of_a_run_from_the_year_zero(spark, scratch):
+    run = [("run-0000001", "0000-01-01 00:00:00", "2024-01-11 00:00:00", "3", "5", "False", "1.0", None)]
+    names = "run_key, from_text, to_text, rows_text, counts_text, simulation, runtime_text, delta_text".replace(",", " string,") + " string"
+    spark.createDataFrame(run, names).write.parquet(f"{scratch}/run_log.parquet")
+    edge_facts(spark).write.parquet(f"{scratch}/offer_serves.parquet")
+    assert state_jobs.run_reconciliation(spark, scratch).first().recomputed == 5

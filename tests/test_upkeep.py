@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from seriesfeed.plans import incremental as inc
 from seriesfeed.plans.delivery_jobs import ALL_METRICS_POINTS_SQL, all_metrics_daily_run
-from seriesfeed.plans.upkeep_jobs import apply_load
+from seriesfeed.plans.upkeep_jobs import VERSION_SCHEMA, apply_load, read_counts
 from seriesfeed.sources import delivery, ledger
 from seriesfeed.sources.tables import FACT_SCHEMA
+from seriesfeed.sources.versions import VersionStore
 from seriesfeed.spec import DEFAULT_SPEC
 from tests.fixtures import serve_row
 from tests.oracle import assert_matches, duck_connection
@@ -55,8 +57,32 @@ def test_loading_a_month_again_changes_nothing(spark, scratch):
     january = [serve_row(1, "2024-01-10 09:15:00", 1, 1), serve_row(2, "2024-01-10 09:20:00", 1, None), serve_row(3, None, 1, 1)]
     february = [serve_row(1, "2024-01-10 10:15:00", 1, 1, updated="2024-02-02 00:00:00"), serve_row(3, "2024-01-10 09:30:00", 1, None, updated="2024-02-03 00:00:00")]
     first, second = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
-    apply_load(spark.createDataFrame(january * 2, FACT_SCHEMA), first, [], scratch)
+    apply_load(spark.createDataFrame(january * 2, FACT_SCHEMA), first, scratch)
     for _ in range(2):
-        counts = apply_load(spark.createDataFrame(february, FACT_SCHEMA), second, [first], scratch)
+        counts = apply_load(spark.createDataFrame(february, FACT_SCHEMA), second, scratch)
         found = sorted((r["bucket"].hour, r["display_id"], r["n"], r["changed_in"]) for r in counts.collect())
         assert found == [(9, None, 2, second), (10, 1, 1, second)]
+
+
+def test_loads_read_only_their_buckets_and_equal_a_recount(spark, scratch):
+    store = VersionStore(scratch, VERSION_SCHEMA)
+    days = [dt.date(2024, 1, day) for day in range(1, 8)]
+    rows, loads = [], {}
+    for number, day in enumerate(days):
+        # Each load brings new serves and moves some of the earlier ones to another hour.
+        ids = [number * 10 + i for i in range(10)] + [i * 7 for i in range(number)]
+        loads[day] = [serve_row(i, f"2024-01-01 {(i + number) % 24:02d}:15:00", i % 3, None, updated=f"{day} 0{i % 9}:00:00") for i in ids]
+        rows += loads[day]
+        counts = apply_load(spark.createDataFrame(loads[day], FACT_SCHEMA), day, scratch)
+        latest = {x[0]: x for x in sorted(rows, key=lambda x: x[3])}
+        expected = Counter((x[1].hour, x[4]) for x in latest.values())
+        assert {(x["bucket"].hour, x["institution_id"]): x["n"] for x in counts.collect()} == expected
+        store.merge(spark, most=2)
+    # A load applied again, also one that was merged since, leaves the counts as they are.
+    before = sorted(map(tuple, counts.collect()), key=repr)
+    apply_load(spark.createDataFrame(loads[days[3]], FACT_SCHEMA), days[3], scratch)
+    assert sorted(map(tuple, read_counts(spark, scratch, days[-1]).collect()), key=repr) == before
+    later = dt.date(2024, 2, 1)
+    assert max(len(x) for x in store.files(spark, later, range(64)).values()) <= 3
+    one = spark.createDataFrame([(5,)], "serve_id long").select(store.bucket()).first()[0]
+    assert all(f"bucket={one}" in x for x in store.read(spark, later, [one]).inputFiles())
