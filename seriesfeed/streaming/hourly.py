@@ -18,13 +18,16 @@ its own ``batch_id`` partition with dynamic overwrite.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
 
 from seriesfeed.functions.times import EPOCH, epoch_micros, hour_bucket, hours_after, hours_between, ntz
-from seriesfeed.sources.tables import FACT_COLUMNS, FACT_SCHEMA
+from seriesfeed.session import ROCKSDB_STATE_STORE, STATE_STORE_KEY, ship_package
+from seriesfeed.sources.tables import FACT_SCHEMA
 from seriesfeed.spec import DIMS
 
 _LONG_DIM = T.LongType()
@@ -118,26 +121,54 @@ def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str)
     return spark.read.schema(schema + ", batch_id bigint").parquet(path).where(F.col("batch_id") < batch_id)
 
 
-FIRST_ARRIVAL_SCHEMA = FACT_SCHEMA
+class FirstArrival(StatefulProcessor):
+    """Passes on the earliest row of an id that was never seen before; the state remembers the id.
 
+    With ``remember``, ids are forgotten so many milliseconds after they were seen, which bounds the state
+    where reloads stop after some time."""
 
-def first_arrivals_to(stream: DataFrame, path: str, checkpoint: str, id_col: str = "serve_id",
-                      arrival_col: str = "updated_ts") -> None:
-    """Passes on each id once, with the row of its least arrival time (rows arriving at the same
-    time are ordered by their other columns); ids already emitted by an earlier micro-batch are
-    never emitted again, also across restarts."""
-    others = [c for c in FACT_COLUMNS if c != id_col]
+    def __init__(self, arrival_col: str, remember: int | None = None):
+        self.arrival_col, self.remember = arrival_col, remember
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        row = F.struct(*others)
-        best = F.min_by(row, F.struct(F.col(arrival_col), row)).alias("_row")
-        firsts = (batch.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(best)
-                  .select(id_col, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*FACT_COLUMNS))
-        seen = _earlier_batches(spark, path, batch_id, FIRST_ARRIVAL_SCHEMA).select(id_col)
-        write_batch(firsts.join(seen, id_col, "left_anti"), path, batch_id)
+    def init(self, handle) -> None:
+        self.seen = handle.getValueState("seen", "seen boolean", self.remember)
 
-    run_available(stream.writeStream.foreachBatch(handle), checkpoint)
+    def handleInputRows(self, key, rows, timerValues):
+        if not self.seen.exists():
+            self.seen.update((True,))
+            # Rows that arrive at the same time are ordered by their columns, NULL lowest.
+            yield min(rows, key=lambda row: [(x is not None, x) for x in (row[self.arrival_col], *row)])
+
+    def close(self) -> None:
+        pass
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Streams that start within keep their state in RocksDB, as keyed state needs it."""
+    before = spark.conf.get(STATE_STORE_KEY, None)
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, before)
+
+
+def first_arrivals_to(stream: DataFrame, path: str, checkpoint: str, id_col: str = "serve_id",
+                      arrival_col: str = "updated_ts", remember: int | None = None) -> None:
+    """Appends each id's first arrival to a table, once, also across restarts.
+
+    Seen ids live in the stream's keyed state, so a micro-batch looks up only its own ids and never
+    reads what was passed on before. Rows without an id are dropped."""
+    ship_package(stream.sparkSession)
+    keyed = stream.where(F.col(id_col).isNotNull()).groupBy(id_col)
+    mode = "None" if remember is None else "ProcessingTime"
+    firsts = keyed.transformWithState(FirstArrival(arrival_col, remember), stream.schema, "Append", mode)
+    with rocksdb_state(stream.sparkSession):
+        to_table(firsts, path, checkpoint)
 
 
 CATALOG_SCHEMA = ("institution_id bigint, channel_id bigint, location_id bigint, display_id bigint, "

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from seriesfeed.plans import accuracy_jobs, batch_jobs, delivery_jobs, fact_jobs, grid_jobs, state_jobs, upkeep_jobs
+from seriesfeed.plans import accuracy_jobs, batch_jobs, delivery_jobs, fact_jobs, grid_jobs, repair_jobs, state_jobs, upkeep_jobs
 from tests.conftest import data_root
 from tests.oracle import assert_matches, duck_connection
 
@@ -53,6 +53,8 @@ CASES = [
     (fact_jobs.lag_quantiles_approx, fact_jobs.LAG_QUANTILES_APPROX_SQL),
     (accuracy_jobs.metric_accuracy_daily, accuracy_jobs.METRIC_ACCURACY_DAILY_SQL),
     (accuracy_jobs.dimension_set_costs, accuracy_jobs.DIMENSION_SET_COSTS_SQL),
+    (repair_jobs.republish_history, repair_jobs.REPUBLISH_HISTORY_SQL),
+    (repair_jobs.weekly_change_drivers, repair_jobs.WEEKLY_CHANGE_DRIVERS_SQL),
     (upkeep_jobs.hourly_counts_upkeep, upkeep_jobs.HOURLY_COUNTS_UPKEEP_SQL),
     (state_jobs.run_ledger_parse, state_jobs.RUN_LEDGER_PARSE_SQL),
     (state_jobs.run_log_audit, state_jobs.RUN_LOG_AUDIT_SQL),

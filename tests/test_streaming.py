@@ -111,9 +111,12 @@ def test_late_rows_and_first_arrivals(spark, scratch):
     expected_late = sum(1 for r in rows if r[1] is not None and
                         r[3] >= r[1].replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=97))
     assert late.count() == expected_late
-    st.first_arrivals_to(st.read_serve_stream(spark, incoming, 1), os.path.join(scratch, "first"),
-                         os.path.join(scratch, "ck2"))
-    first = st.read_batches(spark, os.path.join(scratch, "first"), st.FIRST_ARRIVAL_SCHEMA)
+    again = os.path.join(scratch, "again")
+    os.makedirs(again)
+    for start, stop in ((0, 2), (2, 4)):  # stopped after half of the files, then resumed
+        _write_files(spark, rows, again, start, stop)
+        st.first_arrivals_to(st.read_serve_stream(spark, again, 1), os.path.join(scratch, "first"), os.path.join(scratch, "ck2"))
+    first = spark.read.parquet(os.path.join(scratch, "first"))
     assert first.groupBy("serve_id").count().where("count > 1").count() == 0
     five = first.where("serve_id = 5").collect()[0]
     assert five["updated_ts"] < dt.datetime(2024, 3, 1)
