@@ -92,16 +92,17 @@ def mine_phrases(documents: DataFrame, least: int = 10, top: int = 2000, share:
     shared_dir(documents.sparkSession)
     counts = count_phrases(documents, least).checkpoint()
     words = F.split("phrase", " ")
-    parts = {"first": words[0], "rest": F.expr("substring(phrase, instr(phrase, ' ') + 1)"), "start": F.concat_ws(" ", words[0], words[1]), "last": F.element_at(words, -1)}
-    scored = counts.where("phrase LIKE '% %'").withColumns(parts)
-    for name in parts:
-        scored = scored.join(counts.select("lang", F.col("phrase").alias(name), F.col("a").alias(f"n_{name}")), ["lang", name])
-    longer = F.col("start") != F.col("phrase")
+    first, last, start = words[0], F.element_at(words, -1), F.concat_ws(" ", words[0], words[1])
+    rest = F.expr("substring(phrase, instr(phrase, ' ') + 1)")
+    long = counts.where("phrase LIKE '% %'")
+    around = long.where(F.size(words) > 2).select("lang", F.explode(F.array(start, rest)).alias("phrase"), "a")
+    scored = long.join(around.groupBy("lang", "phrase").agg(F.max("a").alias("longest")), ["lang", "phrase"], "left")
+    scored = scored.where(100 * F.coalesce("longest", F.lit(0)) < share * F.col("a")).drop("longest")
+    for name, part in {"first": first, "rest": rest, "start": start, "last": last}.items():
+        count = counts.select("lang", F.col("phrase").alias("part"), F.col("a").alias(f"n_{name}"))
+        scored = scored.withColumn("part", part).join(count, ["lang", "part"]).drop("part")
     cut = lambda k, left, right: F.struct(_score("a", left, right).alias("score"), F.lit(k).alias("k"), F.col(left).alias("l"), F.col(right).alias("r"))
-    scored = scored.withColumn("cut", F.least(cut(1, "n_first", "n_rest"), F.when(longer, cut(2, "n_start", "n_last"))))
-    around = scored.where(longer).select("lang", F.explode(F.array("start", "rest")).alias("phrase"), "a")
-    kept = scored.join(around.groupBy("lang", "phrase").agg(F.max("a").alias("longest")), ["lang", "phrase"], "left")
-    kept = kept.where(100 * F.coalesce("longest", F.lit(0)) < share * F.col("a"))
+    kept = scored.withColumn("cut", F.least(cut(1, "n_first", "n_rest"), F.when(F.size(words) > 2, cut(2, "n_start", "n_last"))))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     best = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
     totals = counts.where("phrase = ''").select("lang", F.col("a").alias("n"))
