@@ -152,7 +152,7 @@ def stage_outbox(spark: SparkSession, data_dir: str, run_id: int = 1) -> DataFra
     path = new_work_dir(spark, "stage_outbox")
     recs = window_records(spark, data_dir)
     outbox.stage_outbox(outbox_records(recs, run_id, *REPORT_WINDOW), path)
-    return outbox.read_outbox(spark, path, run_id)
+    return outbox.read_outbox(spark, path, run_id).drop("batch_range")
 
 
 # --- record_run -------------------------------------------------------------------------------

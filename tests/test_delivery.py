@@ -152,9 +152,10 @@ def test_posted_bodies_are_the_batch_bodies_in_order(spark, sf_tiny, scratch):
             assert (r["n_points"], f.read()) == expected[r["batch_id"]]
 
 
-def test_nothing_is_posted_after_a_failure_in_an_earlier_range(spark, scratch):
+def test_nothing_is_posted_after_a_failure_in_an_earlier_range(spark, scratch, monkeypatch):
+    monkeypatch.setattr(outbox, "RANGE_BATCHES", 2)
     t = FlakyTransport(os.path.join(scratch, "posts"), failing={3})
-    receipts = delivery.ship_records(_records(spark, 40), t, os.path.join(scratch, "receipts"), retries=0, range_batches=2)
+    receipts = delivery.ship_records(_records(spark, 40), t, os.path.join(scratch, "receipts"), retries=0)
     assert sorted((r["batch_id"], r["status"]) for r in receipts.collect()) == [(0, 200), (1, 200), (2, 200), (3, 503)]
 
 
