@@ -33,11 +33,15 @@ def approx_distinct_hourly(rows: DataFrame, id_col: str = "serve_id", ts_col: st
                  distinct_estimate(F.col(id_col)).alias("est")))
 
 
+def series_hash(dims: Sequence[str]) -> F.Column:
+    """One number per combination of dimensions, in which NULL is a value of its own."""
+    # The hash skips NULLs, so each column's NULL flag tells (1, NULL) from (NULL, 1).
+    return F.xxhash64(*[x for d in dims for x in (F.col(d), F.col(d).isNull())])
+
+
 def approx_series_daily(rows: DataFrame, dims: Sequence[str], date_col: str = "served_date") -> DataFrame:
     """Approximate distinct series per day; a NULL dimension is a value of its own."""
-    # The hash skips NULLs, so each column's NULL flag tells (1, NULL) from (NULL, 1).
-    series = F.xxhash64(*[x for d in dims for x in (F.col(d), F.col(d).isNull())])
-    return rows.groupBy(date_col).agg(distinct_estimate(series).alias("est"))
+    return rows.groupBy(date_col).agg(distinct_estimate(series_hash(dims)).alias("est"))
 
 
 def lag_quantiles(rows: DataFrame, ts_col: str = "served_ts", arrival_col: str = "updated_ts",
