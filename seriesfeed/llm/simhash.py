@@ -3,15 +3,18 @@
 A tree splits fingerprints by their Hamming distance from a vantage point. By the triangle
 inequality, two fingerprints within the allowed distance either both lie inside the radius, or both lie
 beyond the radius less that distance. Copying the boundary shell to the outer side therefore keeps
-every pair together in some leaf. A small tree deals the fingerprints to shards, and each shard
-goes on splitting by itself.
+every pair together in some leaf.
+
+Each shard of the fingerprints has a tree of its own. Two fingerprints that differ in at most three bits agree
+in one of four parts, so a shard holds those with the same value, or one of a few values, in some part: four
+copies of each at any size of the corpus. A shard that many crowd into is dealt into blocks, and each pair
+of blocks becomes a shard, so no task grows with the number of fingerprints that look alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import repeat
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,24 +27,13 @@ from seriesfeed.llm.words import text_slices
 from seriesfeed.session import shared_dir
 
 SEED = 42
-#: Distinct fingerprints that one task joins.
-SHARD_ROWS = 32_000
-#: Most fingerprints that the driver samples to plan the shards.
-SAMPLE_ROWS = 1_000_000
+#: Distinct fingerprints of a shard or block; one tree joins up to about twice as many.
+SHARD_ROWS = 16_000
 #: Fingerprints that are compared pair by pair.
 _LEAF = 1024
 _PAIRS_AT_ONCE = 1 << 21
 
 
-class Split(NamedTuple):
-    """Fingerprints up to `radius` from the vantage point go to `inner`; those beyond radius - distance, to `outer`."""
-
-    vantage: np.uint64
-    radius: int
-    inner: int
-    outer: int
-
-
 def fingerprint(text: bytes, shingle: int) -> int:
     """SimHash of the word sequences of a text, without regard to the case of A to Z; 0 if it has no word."""
     words = text.lower().split()
@@ -81,37 +73,25 @@ def choose_split(prints: np.ndarray, distance: int, random: np.random.Generator)
     return best
 
 
-def plan_shards(sample: np.ndarray, weight: float, distance: int) -> list[Split | int]:
-    """A tree whose leaves, the shard numbers, get about SHARD_ROWS fingerprints each; the root comes first."""
-    random = np.random.default_rng(3)
-    tree: list[Split | int] = [0]
-    open_nodes, shards = [(0, sample)], 0
-    while open_nodes:
-        node, own = open_nodes.pop()
-        split = choose_split(own, distance, random) if len(own) * weight > SHARD_ROWS and len(own) > 16 else None
-        if split is None:
-            tree[node], shards = shards, shards + 1
-            continue
-        vantage, radius, inner, outer = split
-        tree[node] = Split(vantage, radius, len(tree), len(tree) + 1)
-        open_nodes += [(len(tree), own[inner]), (len(tree) + 1, own[outer])]
-        tree += [0, 0]
-    return tree
-
-
-def shards_of(prints: np.ndarray, tree: list[Split | int], distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of fingerprints and the shard that each goes to; a position may have several."""
-    places, shards, open_nodes = [], [], [(0, np.arange(len(prints)))]
-    while open_nodes:
-        node, own = open_nodes.pop()
-        split = tree[node]
-        if isinstance(split, Split):
-            far = np.bitwise_count(prints[own] ^ split.vantage).astype(int)
-            open_nodes += [(split.inner, own[far <= split.radius]), (split.outer, own[far > split.radius - distance])]
-        else:
-            places.append(own)
-            shards.append(np.full(len(own), split))
-    return np.concatenate(places), np.concatenate(shards)
+def deal_shards(prints: DataFrame, rows: int, distance: int) -> DataFrame:
+    """The rows with `shard`, `one` and `other`, which together name a group for one tree.
+
+    Any two fingerprints within `distance` bits share a group, and no group has many more than 2 * SHARD_ROWS."""
+    if rows <= 2 * SHARD_ROWS:
+        return prints.select("*", *[F.lit(-1).cast("long").alias(x) for x in ("shard", "one", "other")])
+    buckets, cuts = -(-rows // SHARD_ROWS), [64 * part // (distance + 1) for part in range(distance + 2)]
+    shards = []
+    for part, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        value = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
+        shards.append(F.pmod(F.xxhash64(value), F.lit(buckets)) + part * buckets)
+    dealt = prints.withColumn("shard", F.explode(F.array(*shards)))
+    # At most one row for every 2 * SHARD_ROWS that were dealt.
+    crowded = dealt.groupBy("shard").count().where(F.col("count") > 2 * SHARD_ROWS).select("shard", F.ceil(F.col("count") / SHARD_ROWS).alias("blocks"))
+    own = F.pmod(F.xxhash64("fingerprint", F.lit(1)), "blocks")
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.col("own"))
+    paired = (dealt.join(F.broadcast(crowded), "shard", "left").withColumn("own", own)
+              .withColumn("next", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(-1).cast("long"))).otherwise(others))))
+    return paired.select(*prints.columns, "shard", F.least("own", "next").alias("one"), F.greatest("own", "next").alias("other"))
 
 
 def _unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
@@ -156,17 +136,6 @@ def similar_documents(documents: DataFrame, shingle: int = 3, distance: int = 3)
     prints = add_fingerprints(documents, shingle).checkpoint()
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     named = nodes.where("first IS NOT NULL")
-    rows = named.count()
-    tree: list[Split | int] = [0]
-    if rows > SHARD_ROWS:
-        share = min(0.25, SAMPLE_ROWS / rows)
-        sample = named.where(F.pmod(F.xxhash64("first"), F.lit(1 << 20)) < int(share * (1 << 20))).select("fingerprint").toArrow()
-        tree = plan_shards(sample.column("fingerprint").to_numpy().view(np.uint64), 1 / share, distance)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own in batches:
-            place, shard = shards_of(own.column("fingerprint").to_numpy().view(np.uint64), tree, distance)
-            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *own.take(pa.array(place)).columns], ["shard", "fingerprint", "first"])
 
     def link(own: pa.Table) -> pa.Table:
         first = own.column("first").to_numpy()
@@ -174,7 +143,8 @@ def similar_documents(documents: DataFrame, shingle: int = 3, distance: int = 3)
         tied = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"node": first[tied], "other": first[root[tied]]})
 
-    links = named.mapInArrow(deal, "shard int, fingerprint long, first long").groupBy("shard").applyInArrow(link, "node long, other long")
+    groups = deal_shards(named, named.count(), distance).groupBy("shard", "one", "other")
+    links = groups.applyInArrow(link, "node long, other long")
     components = nodes.join(connected_components(links).withColumnRenamed("node", "first"), "first", "left")
     return prints.join(components.select("fingerprint", F.coalesce("root", "first").alias("component_id")), "fingerprint").select("doc_id", "fingerprint", "component_id")
 

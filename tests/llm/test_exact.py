@@ -14,7 +14,7 @@ from seriesfeed.llm.knn_join import top_k_join
 from seriesfeed.llm.packing import END_OF_DOCUMENT, pack_documents
 from seriesfeed.llm.samples import drawn
 from seriesfeed.llm.sharding import cut_evenly, shard_documents
-from seriesfeed.llm.simhash import keep_one_of_each, link_prints, plan_shards, shards_of, similar_documents
+from seriesfeed.llm.simhash import deal_shards, keep_one_of_each, link_prints, similar_documents
 
 
 def test_ids_and_decoded_texts_equal_the_library(odd):
@@ -59,7 +59,7 @@ def test_neighbours_equal_brute_force(spark, monkeypatch):
     assert top_k_join(data, data.where("false"), 5).count() == 0 and top_k_join(data.where("false"), data, 5).count() == 0
 
 
-def test_linked_prints_equal_brute_force(monkeypatch):
+def test_linked_prints_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SHARD_ROWS", 300)
     monkeypatch.setattr(simhash, "_LEAF", 50)
     random = np.random.default_rng(2)
@@ -72,10 +72,30 @@ def test_linked_prints_equal_brute_force(monkeypatch):
     while (new := np.where(linked, root, len(root)).min(axis=1)).tolist() != root.tolist():
         root = new
     assert link_prints(prints, 3).tolist() == root.tolist()
-    place, shard = shards_of(prints, plan_shards(prints[::3], 3.0, 3), 3)
-    assert len(np.unique(shard)) > 4
-    held = [set(shard[place == i].tolist()) for i in range(len(prints))]
-    assert all(held[i] & held[k] for i, k in zip(*np.nonzero(linked)))
+    groups = _groups(spark, prints)
+    assert all(groups[i] & groups[k] for i, k in zip(*np.nonzero(linked)))
+    assert {len(x) for x in groups.values()} == {4}
+
+
+def _groups(spark, prints, distance=3):
+    table = spark.createDataFrame([(i, x) for i, x in enumerate(prints.view(np.int64).tolist())], "first long, fingerprint long")
+    held = {}
+    for x in deal_shards(table, len(prints), distance).collect():
+        held.setdefault(x["first"], set()).add((x.shard, x.one, x.other))
+    return held
+
+
+@pytest.mark.parametrize("distance", [0, 1, 3])
+def test_fingerprints_close_to_a_common_one_are_spread_over_groups(spark, monkeypatch, distance):
+    monkeypatch.setattr(simhash, "SHARD_ROWS", 100)
+    random = np.random.default_rng(4)
+    flips = np.uint64(1) << random.integers(0, 64, (1500, 4), dtype=np.uint64)
+    prints = np.unique(np.uint64(0xF0F0_1234_5678_9ABC) ^ np.bitwise_xor.reduce(flips, axis=1))
+    groups = _groups(spark, prints, distance)
+    sizes = Counter(x for own in groups.values() for x in own)
+    assert len(sizes) > 4 and max(sizes.values()) < 300
+    linked = np.bitwise_count(prints[:, None] ^ prints) <= distance
+    assert all(groups[i] & groups[k] for i, k in zip(*np.nonzero(linked)))
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
