@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesfeed.functions.times import hour_bucket, hours_after
+from seriesfeed.operators.choices import choice_sizes, distinct_choices
 from seriesfeed.operators.filters import after_year
 from seriesfeed.sources.tables import read_table
 
@@ -56,21 +55,16 @@ FROM c WHERE dims <> '' GROUP BY dims"""
 def dimension_set_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series and non-zero hourly points that every choice of dimensions would give; none for a table without serves.
 
-    Facts are reduced once to hours of full combinations; all choices are then grouped from those in one pass.
-    The empty choice has one series, whose cells are the observed hours."""
+    Cells are brought together by hour, so that every choice is counted where they lie; series are counted from
+    the distinct full combinations."""
     rows = read_table(spark, data_dir, "offer_serves", ["serve_id", "served_ts", "served_date", *CANDIDATES])
-    cells = (rows.where(after_year("served_date", 2014) & F.col("served_ts").isNotNull())
-             .groupBy(hour_bucket("served_ts").alias("bucket"), *CANDIDATES)
-             .agg(F.bool_or(F.col("serve_id").isNotNull()).alias("hit")))
-    choices = [[F.col("bucket"), *map(F.col, own)] for size in range(len(CANDIDATES) + 1) for own in combinations(CANDIDATES, size)]
-    chosen = [F.when(F.grouping(d) == 0, F.lit(d)) for d in CANDIDATES]
-    hours = (cells.groupingSets(choices, "bucket", *CANDIDATES)
-             .agg(F.concat_ws(",", *chosen).alias("dims"), F.bool_or("hit").alias("hit")))
-    series = hours.groupBy("dims", *CANDIDATES).agg(F.count(F.lit(1)).alias("hours"), F.count_if("hit").alias("hits"))
-    costs = series.groupBy("dims").agg(F.count(F.lit(1)).alias("n_series"), F.sum("hits").alias("n_nonzero"),
-                                       F.max("hours").alias("hours"))
-    # One row per choice of dimensions.
-    observed = F.max(F.when(F.col("dims") == "", F.col("hours"))).over(Window.partitionBy())
-    return (costs.withColumn("observed", observed).where("dims <> ''")
+    rows = rows.where(after_year("served_date", 2014) & F.col("served_ts").isNotNull())
+    bucket = hour_bucket("served_ts").alias("bucket")
+    cells = choice_sizes(rows.where(F.col("serve_id").isNotNull()).select(bucket, *CANDIDATES).distinct(), CANDIDATES, "bucket")
+    series = distinct_choices(rows.select(*CANDIDATES).distinct(), CANDIDATES)
+    # One row per choice of dimensions, and one with the number of hours.
+    observed = rows.select(bucket).distinct().agg(F.count(F.lit(1)).alias("observed"))
+    costs = series.withColumnRenamed("n", "n_series").join(F.broadcast(cells.withColumnRenamed("n", "n_nonzero")), "dims", "left")
+    return (costs.withColumn("n_nonzero", F.coalesce("n_nonzero", F.lit(0))).crossJoin(F.broadcast(observed))
             .select("dims", "n_series", "n_nonzero",
                     (F.col("n_nonzero") / (F.col("n_series") * F.col("observed"))).alias("fill_share")))
