@@ -14,11 +14,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesfeed.functions.encode import encode_points
 from seriesfeed.functions.times import ntz
 from seriesfeed.operators import ordering as order
 from seriesfeed.operators import queue as q
 from seriesfeed.plans import incremental as inc
-from seriesfeed.plans.batch_jobs import window_records
+from seriesfeed.plans.batch_jobs import numbered_points
 from seriesfeed.plans.grid_jobs import (
     ACTIVE_SPECS, CATALOG_CTE, DIM_LIST, ORDER_SQL, STANDARD_NAME_SQL, STANDARD_RECORD_SQL, exact_grid_sql,
     spec_points_sql,
@@ -29,9 +30,10 @@ from seriesfeed.session import new_work_dir
 from seriesfeed.sources import delivery
 from seriesfeed.sources.files import snapshot_table
 from seriesfeed.sources.ledger import LEDGER_COLUMNS
+from seriesfeed.sources.outbox import by_range
 from seriesfeed.sources.tables import read_table
 from seriesfeed.sources.transport import SpoolTransport
-from seriesfeed.spec import MetricSpec
+from seriesfeed.spec import DEFAULT_SPEC, MetricSpec
 
 SHIP_NOW = dt.datetime(2024, 2, 14, 9, 5, 7)
 BACKFILL_START = dt.datetime(2024, 2, 1)
@@ -73,7 +75,7 @@ def incremental_ship(spark: SparkSession, data_dir: str, now: dt.datetime = SHIP
     spec = load_spec(spark, data_dir, spec_id)
     work = new_work_dir(spark, "incremental_ship")
     facts = read_table(spark, data_dir, "offer_serves")
-    return inc.incremental_run(spark, facts, spec, f"{work}/state", now, SpoolTransport(f"{work}/spool"),
+    return inc.incremental_run(spark, facts, spec, f"{work}/state", now, SpoolTransport(f"{work}/spool", packed=True),
                                history=_history(spark, data_dir))
 
 
@@ -95,7 +97,7 @@ def all_metrics_daily_run(spark: SparkSession, data_dir: str, now: dt.datetime =
     specs = [replace(MetricSpec.from_row(row), lookback_days=1) for row in rows]
     work = new_work_dir(spark, "all_metrics_daily_run")
     sent = inc.run_all_metrics(spark, read_table(spark, data_dir, "offer_serves"), specs, f"{work}/state", now,
-                               SpoolTransport(f"{work}/spool"), lanes)
+                               SpoolTransport(f"{work}/spool", packed=True), lanes)
     point = F.from_json("record", "name string, timestamp bigint, value bigint")
     return sent.withColumn("point", point).select(
         "spec_id", "lane", "batch_id",
@@ -162,7 +164,7 @@ def replay_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     result = snapshot_table(bodies.select("queue_name", "batch_no", "n_points", "body"), f"{work}/owed")
     records = owed.select(F.col("queue_name").alias("lane"), F.col("batch_no").alias("batch_id"),
                           F.col("seq").alias("position"), "record")
-    delivery.ship_records(records, SpoolTransport(f"{work}/spool"), f"{work}/receipts",
+    delivery.ship_records(records, SpoolTransport(f"{work}/spool", packed=True), f"{work}/receipts",
                           lanes=max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1), key_prefix="replay")
     return result
 
@@ -172,5 +174,6 @@ def post_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts every batch of the sample window in order (timeout and bounded retry per batch) and
     returns one receipt per attempt."""
     work = new_work_dir(spark, "post_batches")
-    recs = window_records(spark, data_dir).select(F.lit(0).alias("lane"), "batch_id", "position", "record")
-    return delivery.ship_records(recs, SpoolTransport(f"{work}/spool"), f"{work}/receipts", key_prefix="post")
+    points = by_range(numbered_points(spark, data_dir).withColumn("lane", F.lit(0)))
+    recs = encode_points(points, DEFAULT_SPEC).select("lane", "batch_id", "position", "record")
+    return delivery.ship_records(recs, SpoolTransport(f"{work}/spool", packed=True), f"{work}/receipts", key_prefix="post", together=True)

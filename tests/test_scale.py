@@ -1,10 +1,18 @@
 """Work and storage that must grow with the input alone: plans without copied rows, few jobs, packed requests."""
 
+import datetime as dt
+import gzip
+import os
 from itertools import combinations
 
 from seriesfeed.operators.choices import distinct_choices
 from seriesfeed.plans.accuracy_jobs import CANDIDATES, dimension_set_costs
+from seriesfeed.plans.repair_jobs import republish
+from seriesfeed.sources.delivery import ship_records
 from seriesfeed.sources.tables import FACT_SCHEMA
+from seriesfeed.sources.transport import SpoolTransport
+from seriesfeed.spec import DEFAULT_SPEC
+from seriesfeed.streaming import hourly as st
 from tests.fixtures import serve_row
 
 
@@ -26,3 +34,18 @@ def test_dimension_choices_are_counted_without_a_copy_of_the_rows_for_each(spark
         len({(r[1].hour, *(r[at[k]] for k in own)) for r in rows if r[0] is not None}))
         for size in range(1, 7) for own in combinations(range(6), size)}
     assert distinct_choices(facts.where("false").select(*CANDIDATES), CANDIDATES).count() == 0
+
+
+def _numbered(spark, n, size=4):
+    rows = [(0, i // size, i, f'{{"i":{i}}}') for i in range(n)]
+    return spark.createDataFrame(rows, "lane int, batch_id long, position long, record string")
+
+
+def test_jobs_of_a_delivery_do_not_grow_with_its_batches(spark, scratch):
+    jobs = {}
+    for n in (8, 4000):  # 2 and 1000 batches
+        spark.sparkContext.setJobGroup(f"delivery-{n}", "delivery")
+        ship_records(_numbered(spark, n), SpoolTransport(f"{scratch}/{n}", packed=True), f"{scratch}/receipts-{n}")
+        jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"delivery-{n}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[4000] == jobs[8]
