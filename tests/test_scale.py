@@ -41,6 +41,17 @@ def _numbered(spark, n, size=4):
     return spark.createDataFrame(rows, "lane int, batch_id long, position long, record string")
 
 
+def test_packed_spool_holds_the_same_bodies_in_less_space(spark, scratch):
+    records = _numbered(spark, 900, 300)
+    for packed in (False, True):
+        receipts = ship_records(records, SpoolTransport(f"{scratch}/{packed}", packed=packed), f"{scratch}/receipts")
+        assert sorted((r["batch_id"], r["n_points"], r["status"]) for r in receipts.collect()) == [(k, 300, 200) for k in range(3)]
+    for k in range(3):
+        with open(f"{scratch}/False/batch-0-{k:09d}.json") as plain, gzip.open(f"{scratch}/True/batch-0-{k:09d}.json.gz", "rt") as small:
+            assert plain.read() == small.read()
+        assert os.path.getsize(f"{scratch}/True/batch-0-{k:09d}.json.gz") * 2 < os.path.getsize(f"{scratch}/False/batch-0-{k:09d}.json")
+
+
 def test_jobs_of_a_delivery_do_not_grow_with_its_batches(spark, scratch):
     jobs = {}
     for n in (8, 4000):  # 2 and 1000 batches
