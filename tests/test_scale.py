@@ -60,3 +60,13 @@ def test_jobs_of_a_delivery_do_not_grow_with_its_batches(spark, scratch):
         jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"delivery-{n}"))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[4000] == jobs[8]
+
+
+def test_history_is_stored_as_numbers_and_names_are_made_on_reading(spark, scratch):
+    rows = [serve_row(i, f"2024-01-{1 + i:02d} 05:10:00", institution=1 + i % 2, display=None if i % 3 else 1) for i in range(9)]
+    sent = republish(spark.createDataFrame(rows, FACT_SCHEMA), DEFAULT_SPEC, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 12),
+                     f"{scratch}/state", SpoolTransport(f"{scratch}/spool", packed=True))
+    points = sent.orderBy("position").collect()
+    assert "record" not in spark.read.parquet(f"{scratch}/state/points").columns
+    assert [p["position"] for p in points] == list(range(len(points))) and sum(p["value"] for p in points) == 9
+    assert [p["bucket"] for p in points] == sorted(p["bucket"] for p in points)
