@@ -17,9 +17,11 @@ its own ``batch_id`` partition with dynamic overwrite.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,13 +123,30 @@ def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str)
     return spark.read.schema(schema + ", batch_id bigint").parquet(path).where(F.col("batch_id") < batch_id)
 
 
-class FirstArrival(StatefulProcessor):
-    """Passes on the earliest row of an id that was never seen before; the state remembers the id.
+def earliest_rows(id_col: str, arrival_col: str):
+    """Keeps each id's earliest row of a partition. Rows that arrive at the same time are ordered by their
+    columns, NULL lowest."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if not sum(part.num_rows for part in parts):
+            return
+        rows = pa.Table.from_batches(parts)
+        order = [id_col, arrival_col, *(c for c in rows.column_names if c not in (id_col, arrival_col))]
+        rows = rows.take(pc.sort_indices(rows, [(c, "ascending") for c in order], null_placement="at_start"))
+        ids = rows[id_col].combine_chunks()
+        changes = pc.not_equal(ids.slice(1), ids.slice(0, len(ids) - 1))
+        first = pa.chunked_array([pa.array([True]), changes])
+        yield from rows.filter(first).to_batches()
+
+    return keep
 
-    With ``remember``, ids are forgotten so many milliseconds after they were seen, which bounds the state
-    where reloads stop after some time."""
 
-    def __init__(self, arrival_col: str, remember: int | None = None):
+class FirstArrival(StatefulProcessor):
+    """Passes on the earliest row of an id that was not seen lately; the state remembers the id for
+    ``remember`` milliseconds, which bounds the state where reloads stop after some time."""
+
+    def __init__(self, arrival_col: str, remember: int):
         self.arrival_col, self.remember = arrival_col, remember
 
     def init(self, handle) -> None:
@@ -162,11 +181,14 @@ def first_arrivals_to(stream: DataFrame, path: str, checkpoint: str, id_col: str
     """Appends each id's first arrival to a table, once, also across restarts.
 
     Seen ids live in the stream's keyed state, so a micro-batch looks up only its own ids and never
-    reads what was passed on before. Rows without an id are dropped."""
+    reads what was passed on before. Each micro-batch is first reduced to one row an id. Rows without an id
+    are dropped. With ``remember``, ids are forgotten so many milliseconds after they were seen."""
     ship_package(stream.sparkSession)
-    keyed = stream.where(F.col(id_col).isNotNull()).groupBy(id_col)
-    mode = "None" if remember is None else "ProcessingTime"
-    firsts = keyed.transformWithState(FirstArrival(arrival_col, remember), stream.schema, "Append", mode)
+    rows = stream.where(F.col(id_col).isNotNull())
+    if remember is None:
+        firsts = rows.repartition(id_col).mapInArrow(earliest_rows(id_col, arrival_col), stream.schema).dropDuplicates([id_col])
+    else:
+        firsts = rows.groupBy(id_col).transformWithState(FirstArrival(arrival_col, remember), stream.schema, "Append", "ProcessingTime")
     with rocksdb_state(stream.sparkSession):
         to_table(firsts, path, checkpoint)
 
