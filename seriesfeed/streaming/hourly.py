@@ -207,12 +207,13 @@ def series_catalog_to(stream: DataFrame, path: str, checkpoint: str, dims: Seque
         spark = batch.sparkSession
         fresh = (batch.where(after_year(date_col, year)).groupBy(*dims)
                  .agg(F.min("updated_ts").alias("first_arrival"), F.min("served_ts").alias("first_served")))
-        # A known series with no earlier time to report is told nothing new.
+        # A known series with no earlier time to report is told nothing new. The catalog is joined where it
+        # lies: broadcast, all of it would pass through the driver in every micro-batch.
         known = _catalog_of(_earlier_batches(spark, path, batch_id, CATALOG_SCHEMA), dims).alias("k")
         same = F.coalesce(F.col("k.first_served") <= F.col("f.first_served"), F.col("f.first_served").isNull())
         for d in dims:
             same = same & F.col(f"k.{d}").eqNullSafe(F.col(f"f.{d}"))
-        write_batch(fresh.alias("f").join(known, same, "left_anti"), path, batch_id)
+        write_batch(fresh.alias("f").join(known.hint("merge"), same, "left_anti"), path, batch_id)
 
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 
