@@ -243,24 +243,17 @@ def dense_points_to(counts_stream: DataFrame, catalog_path: str, path: str, chec
                     dims: Sequence[str] = DIMS, lag_hours: int = 96) -> None:
     """Zero-fills every closed hour with the series known when it closed (first arrival before
     H + 1 hour + lag) and appends the dense points. The catalog must be kept at least as far as
-    the counts (run the catalog stream first)."""
-    from seriesfeed.operators.series import broadcast_hours
+    the counts (run the catalog stream first). The points themselves are never shuffled."""
+    from seriesfeed.operators.series import dense_grid
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         counts = batch.persist()
         hours = counts.select("bucket").distinct()
-        catalog = read_catalog(spark, catalog_path, dims)
-        known = catalog.join(broadcast_hours(hours),
-                             catalog["first_arrival"] < hours_after(hours["bucket"], lag_hours + 1))
-        g, c = known.alias("g"), counts.alias("c")
-        cond = F.col("g.bucket") == F.col("c.bucket")
-        for d in dims:
-            cond = cond & F.col(f"g.{d}").eqNullSafe(F.col(f"c.{d}"))
-        grid = g.join(c, cond, "left").select(
-            F.col("g.bucket").alias("bucket"), *[F.col(f"g.{d}").alias(d) for d in dims],
-            F.coalesce(F.col("c.n"), F.lit(0)).cast("long").alias("value"))
-        write_batch(grid, path, batch_id)
+        if n_hours := hours.count():
+            catalog = read_catalog(batch.sparkSession, catalog_path, dims)
+            grid = dense_grid(hours, catalog, counts, dims, spine_bound=n_hours, carry=["first_arrival"])
+            known = F.col("first_arrival") < hours_after("bucket", lag_hours + 1)
+            write_batch(grid.where(known).drop("first_arrival"), path, batch_id)
         counts.unpersist()
 
     run_available(counts_stream.writeStream.outputMode("append").foreachBatch(handle), checkpoint)
