@@ -70,3 +70,16 @@ def test_history_is_stored_as_numbers_and_names_are_made_on_reading(spark, scrat
     assert "record" not in spark.read.parquet(f"{scratch}/state/points").columns
     assert [p["position"] for p in points] == list(range(len(points))) and sum(p["value"] for p in points) == 9
     assert [p["bucket"] for p in points] == sorted(p["bucket"] for p in points)
+
+
+def test_first_arrivals_take_the_earliest_row_of_a_load_and_call_no_code_for_each_id(spark, scratch):
+    late, early = (serve_row(1, "2024-01-01 05:00:00", n, 1, updated=f"2024-01-0{n} 00:00:00") for n in (4, 2))
+    tied = [serve_row(2, "2024-01-01 05:00:00", 1, display, updated="2024-01-02 00:00:00") for display in (7, None)]
+    again = serve_row(1, "2024-01-01 05:00:00", 9, 1, updated="2024-01-01 12:00:00")
+    for rows in ([late, early, *tied], [again, serve_row(None, "2024-01-01 05:00:00", 1, 1)]):
+        spark.createDataFrame(rows, FACT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/incoming")
+        st.first_arrivals_to(st.read_serve_stream(spark, f"{scratch}/incoming"), f"{scratch}/out", f"{scratch}/checkpoint")
+    found = {r["serve_id"]: (r["institution_id"], r["display_id"]) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert found == {1: (2, 1), 2: (1, None)} and spark.read.parquet(f"{scratch}/out").count() == 2
+    with open(f"{scratch}/checkpoint/state/0/_metadata/metadata") as state:
+        assert "dedupe" in state.read()
