@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor
 
-from seriesfeed.functions.times import EPOCH, epoch_micros, hour_bucket, hours_after, hours_between, ntz
+from seriesfeed.functions.times import EPOCH, hour_bucket, hours_after, hours_between, ntz
 from seriesfeed.session import ROCKSDB_STATE_STORE, STATE_STORE_KEY, ship_package
 from seriesfeed.sources.tables import FACT_SCHEMA
 from seriesfeed.spec import DIMS
@@ -44,8 +44,10 @@ def read_serve_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
 
 
 def _instant(ts) -> F.Column:
-    """Wall-clock NTZ time as an instant on the UTC time line (what watermarks require)."""
-    return F.timestamp_micros(epoch_micros(ts))
+    """The hour of a wall-clock NTZ time as an instant on the UTC time line (what watermarks require).
+    Hours open and close at hour starts, so the clock needs no finer times."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(F.unix_date(ts.cast("date")).cast("long") * 86400 + F.hour(ts) * 3600)
 
 
 def _wall(instant: F.Column) -> F.Column:
