@@ -266,8 +266,10 @@ INGEST_SCHEMA = FACT_SCHEMA + ", part_date date"
 
 def ingest_to(stream: DataFrame, path: str, quarantine_path: str, checkpoint: str, ts_col: str = "served_ts") -> None:
     """Loads serve files into a table partitioned by the event date; rows without an event time
-    go to a quarantine table. Each file is loaded once (two file sinks, one checkpoint each)."""
-    good = stream.where(F.col(ts_col).isNotNull()).withColumn("part_date", F.col(ts_col).cast("date"))
+    go to a quarantine table. Each file is loaded once (two file sinks, one checkpoint each). A micro-batch's
+    rows of a date are brought together first; otherwise every task would write a file for every date."""
+    good = (stream.where(F.col(ts_col).isNotNull()).withColumn("part_date", F.col(ts_col).cast("date"))
+            .hint("rebalance", "part_date"))
     bad = stream.where(F.col(ts_col).isNull())
     to_table(good, path, f"{checkpoint}/loaded", partition_by=["part_date"])
     to_table(bad, quarantine_path, f"{checkpoint}/quarantine")

@@ -83,3 +83,12 @@ def test_first_arrivals_take_the_earliest_row_of_a_load_and_call_no_code_for_eac
     assert found == {1: (2, 1), 2: (1, None)} and spark.read.parquet(f"{scratch}/out").count() == 2
     with open(f"{scratch}/checkpoint/state/0/_metadata/metadata") as state:
         assert "dedupe" in state.read()
+
+
+def test_a_load_writes_few_files_for_each_date_however_many_files_arrive(spark, scratch):
+    rows = [serve_row(i, f"2024-01-{1 + i % 5:02d} 05:00:00", 1, 1) for i in range(240)]
+    spark.createDataFrame(rows, FACT_SCHEMA).repartition(12).write.parquet(f"{scratch}/incoming")
+    st.ingest_to(st.read_serve_stream(spark, f"{scratch}/incoming"), f"{scratch}/out", f"{scratch}/quarantine", f"{scratch}/checkpoint")
+    assert spark.read.parquet(f"{scratch}/out").count() == 240
+    dates = [names for folder, _, names in os.walk(f"{scratch}/out") if "part_date=" in folder]
+    assert [sum(name.endswith(".parquet") for name in names) for names in dates] == [1] * 5
