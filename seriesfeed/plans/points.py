@@ -45,14 +45,20 @@ def stored_counts(window: DataFrame, spec: MetricSpec) -> DataFrame:
     return snapshot_table(counts, new_work_dir(window.sparkSession, "hourly_counts"))
 
 
+def stored_series(facts: DataFrame, spec: MetricSpec) -> tuple[DataFrame, int]:
+    """The catalog of a definition's series, written once, and its size."""
+    series = snapshot_table(series_catalog(facts, spec.dims, spec.date_col), new_work_dir(facts.sparkSession, "series"))
+    return series, series.count()
+
+
 def reference_grid(facts: DataFrame, spec: MetricSpec, start_date, end_date,
                    catalog: DataFrame | None = None) -> DataFrame:
     """Reference-profile grid: observed hours of the date range x catalog, plain matching."""
     dims = spec.dims
     counts = stored_counts(facts.where(date_range(spec.date_col, start_date, end_date)), spec)
     spine = counts.select("bucket").distinct()
-    series = catalog if catalog is not None else series_catalog(facts, dims, spec.date_col)
-    return dense_grid(spine, series, counts, dims, null_safe=False)
+    series, n_series = (catalog, 0) if catalog is not None else stored_series(facts, spec)
+    return dense_grid(spine, series, counts, dims, null_safe=False, n_series=n_series)
 
 
 def pipeline_grid(facts: DataFrame, spec: MetricSpec, start: dt.datetime, end: dt.datetime,
@@ -70,8 +76,9 @@ def pipeline_grid(facts: DataFrame, spec: MetricSpec, start: dt.datetime, end: d
     else:
         counts = stored_counts(window, spec)
         spine = counts.select("bucket").distinct()
-    series = catalog if catalog is not None else series_catalog(facts, dims, spec.date_col)
-    return dense_grid(spine, series, counts, dims, null_safe=True, spine_bound=window_hours(start, end))
+    series, n_series = (catalog, 0) if catalog is not None else stored_series(facts, spec)
+    return dense_grid(spine, series, counts, dims, null_safe=True, spine_bound=window_hours(start, end),
+                      n_series=n_series)
 
 
 def numbered_grid(facts: DataFrame, spec: MetricSpec, start: dt.datetime, end: dt.datetime,
@@ -84,9 +91,9 @@ def numbered_grid(facts: DataFrame, spec: MetricSpec, start: dt.datetime, end: d
     dims = spec.dims
     counts = stored_counts(facts.where(time_window(spec.ts_col, start, end)), spec)
     hours = number_hours(counts.select("bucket").distinct())
-    series = catalog if catalog is not None else series_catalog(facts, dims, spec.date_col)
+    series, n_series = (catalog, 0) if catalog is not None else stored_series(facts, spec)
     grid = dense_grid(hours, number_series(series, dims, lanes), counts, dims, spine_bound=window_hours(start, end),
-                      carry=["lane", "series_rank", "lane_series"], hour_carry=["hour_rank"])
+                      carry=["lane", "series_rank", "lane_series"], hour_carry=["hour_rank"], n_series=n_series)
     position = F.col("hour_rank") * F.col("lane_series") + F.col("series_rank")
     return assign_batches(grid.select("bucket", *dims, "value", "lane", position.alias("position")), spec.batch_size)
 

@@ -5,8 +5,12 @@ import gzip
 import os
 from itertools import combinations
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from seriesfeed.operators.choices import distinct_choices
 from seriesfeed.plans.accuracy_jobs import CANDIDATES, dimension_set_costs
+from seriesfeed.plans.grid_jobs import hourly_metric_points, spec_metric_points
 from seriesfeed.plans.repair_jobs import republish
 from seriesfeed.sources.delivery import ship_records
 from seriesfeed.sources.tables import FACT_SCHEMA
@@ -92,3 +96,23 @@ def test_a_load_writes_few_files_for_each_date_however_many_files_arrive(spark,
     assert spark.read.parquet(f"{scratch}/out").count() == 240
     dates = [names for folder, _, names in os.walk(f"{scratch}/out") if "part_date=" in folder]
     assert [sum(name.endswith(".parquet") for name in names) for names in dates] == [1] * 5
+
+
+def test_a_written_grid_stores_each_metric_name_once_however_many_series_there_are(spark, scratch):
+    n = 100_000
+    (spark.createDataFrame([serve_row(1, f"2024-02-06 {hour:02d}:10:00", 1, 1) for hour in range(3)], FACT_SCHEMA)
+     .crossJoin(spark.range(n)).withColumn("institution_id", F.col("id")).drop("id").write.parquet(f"{scratch}/offer_serves.parquet"))
+    spark.createDataFrame(
+        [(1, DEFAULT_SPEC.what, "1", DEFAULT_SPEC.tags, list(DEFAULT_SPEC.labels), list(DEFAULT_SPEC.columns), 96, 5, 1000, "%Y", True)],
+        "spec_id long, what string, ver string, tags string, labels array<string>, columns array<string>, lag_hours int, "
+        "lookback_days int, batch_size int, time_format string, active boolean").write.parquet(f"{scratch}/metric_specs.parquet")
+    for job in (spec_metric_points, hourly_metric_points):
+        out = f"{scratch}/{job.__name__}"
+        job(spark, scratch).write.parquet(out)
+        points = spark.read.parquet(out)
+        assert points.count() == 3 * n and points.select("name").distinct().count() == n
+        for file in os.listdir(out):
+            if file.endswith(".parquet"):
+                stored = pq.ParquetFile(f"{out}/{file}").metadata
+                name = stored.schema.names.index("name")
+                assert all("PLAIN" not in stored.row_group(g).column(name).encodings for g in range(stored.num_row_groups))
